@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.plans import landing as ld
 from ledgerlens.plans import sales_analyses as sa
 from ledgerlens.plans import sales_quality as sq
 from ledgerlens.plans import sales_reports as sr
 from ledgerlens.plans import student_analyses as st
 from ledgerlens.plans import student_reports as stu
-from ledgerlens.sources.tables import read_sales, read_students
+from ledgerlens.sources.tables import read_landing, read_sales, read_students
 
 # ---- sales reports ---------------------------------------------------------
 
@@ -233,3 +234,34 @@ def student_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exam_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.exam_score_regression(read_students(spark, data_dir))
+
+
+# ---- delivered files --------------------------------------------------------
+
+
+def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.load_sales_files(read_landing(spark, data_dir), read_sales(spark, data_dir))
+
+
+def quarantine_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.quarantine_sales_lines(read_landing(spark, data_dir), read_sales(spark, data_dir))
+
+
+def sales_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.sales_constraint_violations(read_landing(spark, data_dir), read_sales(spark, data_dir))
+
+
+def append_sales_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.append_sales_batch(read_landing(spark, data_dir), read_sales(spark, data_dir))
+
+
+def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.landing_file_summary(read_landing(spark, data_dir), read_sales(spark, data_dir))
+
+
+def duplicate_landing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.duplicate_landing_keys(read_landing(spark, data_dir), read_sales(spark, data_dir))
+
+
+def approx_distinct_landing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.approx_distinct_landing_orders(read_landing(spark, data_dir))
