@@ -55,7 +55,7 @@ def exact_percentiles_by_group(
     )
     aggs = [F.first("_n").alias(count_name)]
     for q, name in zip(qs, names):
-        reached = F.col("_cum").cast("decimal(38,0)") >= _q_lit(q) * F.col("_n")
+        reached = F.col("_cum").cast("decimal(20,0)") >= _q_lit(q) * F.col("_n")
         aggs.append(F.min(F.when(reached, F.col(value))).alias(name))
     return cum.groupBy(*group).agg(*aggs)
 
@@ -82,7 +82,7 @@ def exact_percentiles(
     n = totals.first()["_n"] or 0
     aggs = []
     for i, q in enumerate(qs):
-        reached = F.col("cum_weight").cast("decimal(38,0)") >= _q_lit(q) * F.lit(n)
+        reached = F.col("cum_weight").cast("decimal(20,0)") >= _q_lit(q) * F.lit(n)
         aggs.append(F.min(F.when(reached, F.col(value))).alias(f"_p{i}"))
     if n == 0:
         return (

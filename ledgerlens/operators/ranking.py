@@ -88,7 +88,7 @@ def dense_rank_prefix(
     """
     order = [F.desc_nulls_first(measure)] + [F.asc_nulls_last(c) for c in tiebreak]
     head = df.orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
+    w = Window.orderBy(F.desc_nulls_first(measure))
     return head.withColumn(name, F.dense_rank().over(w).cast("bigint"))
 
 

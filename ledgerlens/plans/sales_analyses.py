@@ -26,6 +26,7 @@ from ledgerlens.operators.trends import (
 )
 from ledgerlens.plans.sales_reports import (
     monthly_revenue_trend_rows,
+    rounded_mean_sql,
     wholesale_monthly_cells,
 )
 
@@ -36,7 +37,8 @@ def best_worst_ratio(sales: DataFrame, by: str = "product_line") -> DataFrame:
     """Best and worst group by net revenue, and best divided by worst.
 
     Groups with a NULL key or NULL revenue are left out.  One aggregation over
-    the grouped rows finds both ends with ``max_by``/``min_by``.
+    the grouped rows finds both ends with ``min_by``; ties go to the smallest
+    name, so the answer is deterministic.
     """
     groups = (
         sales.groupBy(by)
@@ -44,9 +46,9 @@ def best_worst_ratio(sales: DataFrame, by: str = "product_line") -> DataFrame:
         .where(F.col(by).isNotNull() & F.col("net_revenue").isNotNull())
     )
     ends = groups.agg(
-        F.max_by(by, "net_revenue").alias("best"),
+        F.min_by(by, F.struct(-F.col("net_revenue"), F.col(by))).alias("best"),
         F.max("net_revenue").alias("best_value"),
-        F.min_by(by, "net_revenue").alias("worst"),
+        F.min_by(by, F.struct(F.col("net_revenue"), F.col(by))).alias("worst"),
         F.min("net_revenue").alias("worst_value"),
         F.count(F.lit(1)).alias("_n"),
     )
@@ -259,3 +261,190 @@ def warehouse_product_scorecard(sales: DataFrame) -> DataFrame:
         "revenue_share",
         "revenue_rank",
     )
+
+
+# Reference SQL over a ``part_sales`` view (DuckDB dialect).
+
+NET = "SUM(total) - SUM(payment_fee)"
+
+BEST_WORST_RATIO_SQL = f"""
+WITH g AS (SELECT product_line, {NET} AS net_revenue FROM part_sales GROUP BY product_line),
+q AS (SELECT * FROM g WHERE product_line IS NOT NULL AND net_revenue IS NOT NULL),
+b AS (SELECT product_line AS best, net_revenue AS best_value FROM q
+      ORDER BY net_revenue DESC, product_line ASC LIMIT 1),
+w AS (SELECT product_line AS worst, net_revenue AS worst_value FROM q
+      ORDER BY net_revenue ASC, product_line ASC LIMIT 1)
+SELECT best, best_value, worst, worst_value,
+       CASE WHEN worst_value <> 0 THEN CAST(best_value AS DOUBLE) / CAST(worst_value AS DOUBLE) END AS ratio
+FROM b, w
+"""
+
+PEAK_WHOLESALE_MONTH_SQL = f"""
+WITH c AS (
+  SELECT product_line,
+         CASE WHEN month(date) = 6 THEN 'June' WHEN month(date) = 7 THEN 'July' ELSE 'August' END AS month,
+         warehouse, {NET} AS net_revenue
+  FROM part_sales WHERE client_type = 'Wholesale' GROUP BY ALL)
+SELECT * FROM c WHERE net_revenue = (SELECT max(net_revenue) FROM c)
+"""
+
+ORDER_SHARE_SQL = """
+WITH c AS (SELECT client_type, payment, COUNT(*) AS n_orders FROM part_sales GROUP BY ALL)
+SELECT client_type, payment, n_orders,
+       n_orders / SUM(n_orders) OVER (PARTITION BY client_type) AS group_share,
+       n_orders / (SELECT COUNT(*) FROM part_sales) AS total_share,
+       n_orders = MAX(n_orders) OVER (PARTITION BY client_type) AS is_top
+FROM c
+"""
+
+FEES_BY_PAYMENT_SQL = """
+SELECT payment, COUNT(*) AS n_orders, SUM(payment_fee) AS fee_as_amount,
+       SUM(total * payment_fee) AS fee_as_rate
+FROM part_sales GROUP BY payment
+"""
+
+_MONTHLY_TREND_CTE = f"""
+m AS (
+  SELECT warehouse, product_line, month(date) AS month_number,
+         rpad(strftime(date, '%B'), 9, ' ') AS month, {NET} AS net_revenue
+  FROM part_sales GROUP BY ALL),
+t AS (
+  SELECT *, net_revenue - LAG(net_revenue) OVER (
+              PARTITION BY warehouse, product_line ORDER BY month_number ASC NULLS LAST) AS change_trend,
+         coalesce(month_number, 13) AS ord
+  FROM m)
+"""
+
+TREND_SUMMARY_SQL = f"""
+WITH {_MONTHLY_TREND_CTE},
+s AS (
+  SELECT warehouse, product_line,
+         COUNT(change_trend) AS n, count_if(change_trend < 0) AS neg, count_if(change_trend > 0) AS pos,
+         arg_max(change_trend, ord) FILTER (WHERE change_trend IS NOT NULL) AS last_change
+  FROM t GROUP BY warehouse, product_line),
+p AS (
+  SELECT warehouse, product_line, month AS peak_month FROM t WHERE net_revenue IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY warehouse, product_line ORDER BY net_revenue DESC, ord ASC) = 1)
+SELECT s.warehouse, s.product_line,
+       CASE WHEN n = 0 THEN 'single' WHEN neg = n THEN 'declining' WHEN pos = n THEN 'growing'
+            WHEN last_change > 0 AND neg > 0 THEN 'rebound' ELSE 'mixed' END AS trend,
+       last_change, p.peak_month
+FROM s LEFT JOIN p
+  ON s.warehouse IS NOT DISTINCT FROM p.warehouse AND s.product_line IS NOT DISTINCT FROM p.product_line
+"""
+
+BIGGEST_MOVER_SQL = f"""
+WITH {_MONTHLY_TREND_CTE}
+SELECT warehouse, month, product_line, change_trend
+FROM t WHERE change_trend IS NOT NULL
+QUALIFY RANK() OVER (PARTITION BY warehouse, month ORDER BY change_trend DESC) = 1
+"""
+
+MISSING_PERIODS_SQL = """
+WITH d AS (SELECT * FROM part_sales WHERE date IS NOT NULL),
+b AS (SELECT date_trunc('month', min(date)) AS lo, date_trunc('month', max(date)) AS hi FROM d),
+cal AS (SELECT CAST(range AS DATE) AS month_start FROM b, range(b.lo, b.hi + INTERVAL 1 MONTH, INTERVAL 1 MONTH)),
+s AS (SELECT DISTINCT warehouse, product_line FROM d),
+p AS (SELECT DISTINCT warehouse, product_line, CAST(date_trunc('month', date) AS DATE) AS month_start FROM d)
+SELECT s.warehouse, s.product_line, cal.month_start
+FROM s CROSS JOIN cal
+WHERE NOT EXISTS (
+  SELECT 1 FROM p WHERE p.warehouse IS NOT DISTINCT FROM s.warehouse
+    AND p.product_line IS NOT DISTINCT FROM s.product_line AND p.month_start = cal.month_start)
+"""
+
+VOLUME_VS_REVENUE_SQL = f"""
+WITH g AS (
+  SELECT product_line, CAST(SUM(quantity) AS BIGINT) AS total_quantity, {NET} AS net_revenue,
+         {rounded_mean_sql('unit_price')} AS average_price
+  FROM part_sales GROUP BY product_line)
+SELECT *, RANK() OVER (ORDER BY total_quantity DESC NULLS FIRST) AS quantity_rank,
+          RANK() OVER (ORDER BY net_revenue DESC NULLS FIRST) AS revenue_rank
+FROM g
+"""
+
+WHOLESALE_MONTHLY_REVENUE_CALENDAR_SQL = f"""
+SELECT product_line, CAST(date_trunc('month', date) AS DATE) AS month_start, warehouse, {NET} AS net_revenue
+FROM part_sales WHERE client_type = 'Wholesale' GROUP BY ALL
+"""
+
+MONTHLY_REVENUE_TREND_CALENDAR_SQL = f"""
+WITH m AS (
+  SELECT warehouse, product_line, CAST(date_trunc('month', date) AS DATE) AS month_start, {NET} AS net_revenue
+  FROM part_sales WHERE date IS NOT NULL GROUP BY ALL),
+sp AS (SELECT warehouse, product_line, min(month_start) AS lo, max(month_start) AS hi FROM m GROUP BY ALL),
+cal AS (
+  SELECT warehouse, product_line, CAST(unnest(range(lo, hi + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS month_start
+  FROM sp),
+f AS (
+  SELECT c.warehouse, c.product_line, c.month_start,
+         CASE WHEN m.month_start IS NULL THEN CAST(0 AS DECIMAL(17,2)) ELSE m.net_revenue END AS net_revenue
+  FROM cal c LEFT JOIN m
+    ON c.warehouse IS NOT DISTINCT FROM m.warehouse AND c.product_line IS NOT DISTINCT FROM m.product_line
+   AND c.month_start = m.month_start)
+SELECT *, LAG(net_revenue) OVER w AS prev_revenue, net_revenue - LAG(net_revenue) OVER w AS change_trend
+FROM f WINDOW w AS (PARTITION BY warehouse, product_line ORDER BY month_start)
+"""
+
+YEAR_OVER_YEAR_MONTHLY_REVENUE_SQL = f"""
+WITH m AS (
+  SELECT warehouse, product_line, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month,
+         {NET} AS net_revenue
+  FROM part_sales WHERE date IS NOT NULL GROUP BY ALL)
+SELECT a.*, b.net_revenue AS prev_year_revenue, a.net_revenue - b.net_revenue AS yoy_change
+FROM m a LEFT JOIN m b
+  ON a.warehouse IS NOT DISTINCT FROM b.warehouse AND a.product_line IS NOT DISTINCT FROM b.product_line
+ AND b.year = a.year - 1 AND b.month = a.month
+"""
+
+DAILY_WAREHOUSE_REVENUE_SQL = f"""
+SELECT warehouse, date, COUNT(*) AS n_orders, CAST(SUM(quantity) AS BIGINT) AS total_quantity, {NET} AS net_revenue
+FROM part_sales WHERE date IS NOT NULL GROUP BY warehouse, date
+"""
+
+CUMULATIVE_MONTHLY_REVENUE_SQL = f"""
+WITH m AS (
+  SELECT warehouse, CAST(date_trunc('month', date) AS DATE) AS month_start, {NET} AS net_revenue
+  FROM part_sales WHERE date IS NOT NULL GROUP BY ALL)
+SELECT *, SUM(net_revenue) OVER (PARTITION BY warehouse ORDER BY month_start
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue
+FROM m
+"""
+
+AVERAGE_ORDER_VALUE_SQL = f"""
+SELECT warehouse, client_type, COUNT(*) AS n_orders, CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+       {rounded_mean_sql('total')} AS avg_total
+FROM part_sales GROUP BY warehouse, client_type
+"""
+
+CLIENT_MIX_BY_MONTH_SQL = """
+WITH c AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, client_type, COUNT(*) AS n_orders
+  FROM part_sales WHERE date IS NOT NULL GROUP BY ALL)
+SELECT *, n_orders / SUM(n_orders) OVER (PARTITION BY month_start) AS month_share FROM c
+"""
+
+NET_REVENUE_FEE_RATE_SQL = """
+SELECT warehouse, SUM(total) AS gross_revenue,
+       coalesce(SUM(total * payment_fee), 0) AS fees,
+       SUM(total) - coalesce(SUM(total * payment_fee), 0) AS net_revenue
+FROM part_sales GROUP BY warehouse
+"""
+
+WAREHOUSE_REVENUE_NORMALIZED_SQL = rf"""
+SELECT nullif(lower(regexp_replace(warehouse, '^\s+|\s+$', '', 'g')), '') AS warehouse,
+       COUNT(*) AS n_orders, {NET} AS net_revenue
+FROM part_sales GROUP BY 1
+"""
+
+WAREHOUSE_PRODUCT_SCORECARD_SQL = f"""
+WITH c AS (
+  SELECT warehouse, product_line, COUNT(*) AS n_orders, CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+         {NET} AS net_revenue
+  FROM part_sales GROUP BY ALL),
+w AS (SELECT warehouse, {NET} AS wh FROM part_sales GROUP BY warehouse)
+SELECT c.warehouse, c.product_line, n_orders, total_quantity, net_revenue,
+       CASE WHEN wh <> 0 THEN CAST(net_revenue AS DOUBLE) / CAST(wh AS DOUBLE) END AS revenue_share,
+       RANK() OVER (PARTITION BY c.warehouse ORDER BY net_revenue DESC NULLS FIRST) AS revenue_rank
+FROM c JOIN w ON c.warehouse IS NOT DISTINCT FROM w.warehouse
+"""

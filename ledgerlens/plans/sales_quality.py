@@ -86,3 +86,62 @@ def approx_order_total_quantiles(sales: DataFrame) -> DataFrame:
     return approx_percentiles_by_group(
         sales, ["warehouse"], "total", (0.5, 0.9, 0.99), ("p50", "p90", "p99"), "n_orders"
     )
+
+
+# Reference SQL over a ``part_sales`` view (DuckDB dialect).
+
+SALES_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) AS n_rows, COUNT(*) - COUNT({c}) AS n_null, "
+    f"COUNT(DISTINCT {c}) AS n_distinct, "
+    + (f"CAST(max(length({c})) AS INT)" if c in ("order_number", "warehouse", "client_type", "product_line", "payment") else "CAST(NULL AS INT)")
+    + " AS max_length FROM part_sales"
+    for c in SALES_COLUMNS
+)
+
+TEXT_VARIANT_REPORT_SQL = r"""
+WITH v AS (
+  SELECT 'warehouse' AS column_name, warehouse AS spelling FROM part_sales
+  UNION ALL SELECT 'client_type', client_type FROM part_sales
+  UNION ALL SELECT 'product_line', product_line FROM part_sales
+  UNION ALL SELECT 'payment', payment FROM part_sales),
+s AS (
+  SELECT column_name, spelling, nullif(lower(regexp_replace(spelling, '^\s+|\s+$', '', 'g')), '') AS normalized,
+         COUNT(*) AS n_rows
+  FROM v WHERE spelling IS NOT NULL GROUP BY column_name, spelling)
+SELECT column_name, spelling, normalized, n_rows FROM s
+QUALIFY COUNT(*) OVER (PARTITION BY column_name, normalized) >= 2
+"""
+
+PAYMENT_FEE_ANOMALIES_SQL = """
+WITH c AS (
+  SELECT payment, payment_fee, COUNT(*) AS n FROM part_sales
+  WHERE payment IS NOT NULL AND payment_fee IS NOT NULL GROUP BY ALL),
+u AS (
+  SELECT payment, payment_fee AS usual_fee FROM c
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY payment ORDER BY n DESC, payment_fee ASC) = 1)
+SELECT s.order_number, s.payment, s.payment_fee, u.usual_fee
+FROM part_sales s JOIN u ON s.payment = u.payment
+WHERE s.payment_fee IS NOT NULL AND s.payment_fee <> u.usual_fee
+"""
+
+PRICE_CONSISTENCY_CHECK_SQL = """
+SELECT order_number, quantity, unit_price, total, quantity * unit_price AS expected_total,
+       total - quantity * unit_price AS difference
+FROM part_sales
+WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND total IS NOT NULL
+  AND total <> quantity * unit_price
+"""
+
+ORDER_TOTAL_PERCENTILES_SQL = """
+WITH c AS (
+  SELECT warehouse, total, COUNT(*) AS c FROM part_sales WHERE total IS NOT NULL GROUP BY ALL),
+k AS (
+  SELECT *, SUM(c) OVER (PARTITION BY warehouse ORDER BY total ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+            SUM(c) OVER (PARTITION BY warehouse) AS n
+  FROM c)
+SELECT warehouse, CAST(max(n) AS BIGINT) AS n_orders,
+       min(total) FILTER (WHERE cum * 100 >= 50 * n) AS p50,
+       min(total) FILTER (WHERE cum * 100 >= 90 * n) AS p90,
+       min(total) FILTER (WHERE cum * 100 >= 99 * n) AS p99
+FROM k GROUP BY warehouse
+"""

@@ -193,3 +193,106 @@ SALES_REPORTS = {
     "payment_mix": payment_mix,
     "monthly_revenue_trend": monthly_revenue_trend,
 }
+
+
+# Reference SQL for each report over a ``part_sales`` view, for checking the
+# DataFrame plans against an independent engine (DuckDB dialect).
+
+NET = "SUM(total) - SUM(payment_fee)"
+
+WHOLESALE_MONTHLY_REVENUE_SQL = f"""
+SELECT product_line,
+       CASE WHEN month(date) = 6 THEN 'June' WHEN month(date) = 7 THEN 'July' ELSE 'August' END AS month,
+       warehouse,
+       {NET} AS net_revenue
+FROM part_sales
+WHERE client_type = 'Wholesale'
+GROUP BY ALL
+ORDER BY warehouse ASC NULLS LAST, product_line ASC NULLS LAST, month ASC NULLS LAST
+"""
+
+WAREHOUSE_REVENUE_SQL = f"""
+SELECT warehouse, {NET} AS net_revenue
+FROM part_sales GROUP BY warehouse
+ORDER BY net_revenue DESC NULLS FIRST
+"""
+
+TOP_PRODUCT_LINES_SQL = f"""
+WITH pw AS (SELECT product_line, warehouse, {NET} AS net_revenue FROM part_sales GROUP BY ALL)
+SELECT product_line, warehouse, net_revenue,
+       RANK() OVER (PARTITION BY warehouse ORDER BY net_revenue DESC NULLS FIRST) AS rank_product
+FROM pw
+QUALIFY rank_product <= 3
+"""
+
+BOTTOM_PRODUCT_LINES_SQL = f"""
+WITH pw AS (SELECT product_line, warehouse, {NET} AS net_revenue FROM part_sales GROUP BY ALL)
+SELECT product_line, warehouse, net_revenue
+FROM pw
+QUALIFY RANK() OVER (PARTITION BY warehouse ORDER BY net_revenue ASC NULLS LAST) = 1
+"""
+
+PRODUCT_LINE_REVENUE_SQL = f"""
+SELECT product_line, CAST(SUM(quantity) AS BIGINT) AS total_quantity, {NET} AS net_revenue
+FROM part_sales GROUP BY product_line
+ORDER BY net_revenue DESC NULLS FIRST
+"""
+
+
+def rounded_mean_sql(col: str, scale_digits: int = 2, out: str = "DECIMAL(10,2)") -> str:
+    """Exact mean rounded half away from zero, in integer arithmetic."""
+    factor = 10**scale_digits
+    s = f"CAST(SUM({col} * {factor}) AS HUGEINT)"
+    n = f"COUNT({col})"
+    return (
+        f"CASE WHEN {n} = 0 THEN NULL ELSE CAST(CAST(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) "
+        f"AS DOUBLE) / {factor} AS {out}) END"
+    )
+
+
+QUANTITY_EXTREMES_SQL = f"""
+WITH q AS (
+  SELECT warehouse, product_line,
+         {rounded_mean_sql('unit_price')} AS average_price,
+         CAST(SUM(quantity) AS BIGINT) AS total_quantity_ordered
+  FROM part_sales GROUP BY warehouse, product_line),
+r AS (
+  SELECT *, RANK() OVER (PARTITION BY warehouse ORDER BY total_quantity_ordered DESC NULLS FIRST) AS highest_ranking,
+            RANK() OVER (PARTITION BY warehouse ORDER BY total_quantity_ordered ASC NULLS LAST) AS lowest_ranking
+  FROM q)
+SELECT warehouse, product_line, average_price, total_quantity_ordered, highest_ranking
+FROM r WHERE highest_ranking = 1 OR lowest_ranking = 1
+ORDER BY warehouse ASC NULLS LAST, total_quantity_ordered DESC NULLS FIRST
+"""
+
+MOST_ORDERED_PRODUCT_LINE_SQL = """
+SELECT product_line, CAST(SUM(quantity) AS BIGINT) AS total_ordered
+FROM part_sales GROUP BY product_line
+ORDER BY total_ordered DESC NULLS FIRST, product_line ASC NULLS LAST
+LIMIT 1
+"""
+
+CLIENT_DISTRIBUTION_SQL = """
+SELECT warehouse, client_type, COUNT(client_type) AS number_of_orders
+FROM part_sales GROUP BY client_type, warehouse
+ORDER BY warehouse ASC NULLS LAST
+"""
+
+PAYMENT_MIX_SQL = """
+SELECT client_type, payment, payment_fee, COUNT(payment) AS number_of_orders
+FROM part_sales GROUP BY client_type, payment, payment_fee
+ORDER BY client_type ASC NULLS LAST
+"""
+
+MONTHLY_REVENUE_TREND_SQL = f"""
+WITH m AS (
+  SELECT warehouse, product_line, month(date) AS month_number,
+         rpad(strftime(date, '%B'), 9, ' ') AS month, {NET} AS net_revenue
+  FROM part_sales GROUP BY ALL)
+SELECT warehouse, product_line, month, net_revenue,
+       LAG(net_revenue) OVER w AS prev_revenue,
+       net_revenue - LAG(net_revenue) OVER w AS change_trend
+FROM m
+WINDOW w AS (PARTITION BY warehouse, product_line ORDER BY month_number ASC NULLS LAST)
+ORDER BY warehouse ASC NULLS LAST, product_line ASC NULLS LAST, month_number ASC NULLS LAST
+"""

@@ -142,3 +142,56 @@ def exam_score_regression(students: DataFrame) -> DataFrame:
         ]
     spark = students.sparkSession
     return spark.createDataFrame(rows, "term string, coefficient double, n bigint, r2 double")
+
+
+# Reference SQL over a ``student_records`` view (DuckDB dialect).
+
+SCORE_BY_FACTOR_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS factor, {c} AS value, COUNT(*) AS n_students, AVG(exam_score) AS avg_exam_score "
+    f"FROM student_records GROUP BY {c}"
+    for c in STUDENT_TEXT_COLUMNS
+)
+
+SCORE_BY_FACTOR_PAIR_SQL = """
+SELECT 'teacher_quality' AS factor_a, teacher_quality AS value_a,
+       'motivation_level' AS factor_b, motivation_level AS value_b,
+       COUNT(*) AS n_students, AVG(exam_score) AS avg_exam_score
+FROM student_records GROUP BY teacher_quality, motivation_level
+"""
+
+FACTOR_ASSOCIATION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{f}' AS factor, COUNT(*) AS n,
+       CASE WHEN COUNT(*) >= 2 AND var_pop({f}) > 0 AND var_pop(exam_score) > 0
+            THEN covar_pop({f}, exam_score) / var_pop({f}) END AS slope,
+       CASE WHEN COUNT(*) >= 2 AND var_pop({f}) > 0 AND var_pop(exam_score) > 0
+            THEN covar_pop({f}, exam_score) / sqrt(var_pop({f}) * var_pop(exam_score)) END AS correlation
+FROM student_records WHERE {f} IS NOT NULL AND exam_score IS NOT NULL"""
+    for f in STUDENT_NUMERIC_FACTORS
+)
+
+STUDENT_SCORE_PERCENTILES_SQL = """
+WITH c AS (SELECT exam_score, COUNT(*) AS c FROM student_records WHERE exam_score IS NOT NULL GROUP BY 1),
+k AS (SELECT *, SUM(c) OVER (ORDER BY exam_score ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+                SUM(c) OVER () AS n FROM c),
+q AS (SELECT unnest([0.1, 0.25, 0.5, 0.75, 0.9]) AS q)
+SELECT q.q, min(exam_score) AS score, CAST(max(n) AS BIGINT) AS n_students
+FROM q, k WHERE cum * 100 >= CAST(round(q.q * 100) AS INT) * n
+GROUP BY q.q
+"""
+
+STUDENT_CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) AS n_rows, COUNT(*) - COUNT({c}) AS n_null, "
+    + (
+        f"CAST(count_if(length({c}) > {STUDENT_TEXT_WIDTHS[c]}) AS BIGINT)"
+        if c in STUDENT_TEXT_WIDTHS
+        else "CAST(NULL AS BIGINT)"
+    )
+    + " AS n_too_long FROM student_records"
+    for c in STUDENT_COLUMNS
+)
+
+STUDENT_DUPLICATE_ROWS_SQL = """
+SELECT *, COUNT(*) AS n_copies FROM student_records GROUP BY ALL HAVING COUNT(*) >= 2
+"""
+
+LOAD_STUDENT_RECORDS_SQL = "SELECT * FROM student_records"
