@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import landing as ld
+from ledgerlens.plans import report_runs as rr
 from ledgerlens.plans import sales_analyses as sa
 from ledgerlens.plans import sales_quality as sq
 from ledgerlens.plans import sales_reports as sr
 from ledgerlens.plans import student_analyses as st
 from ledgerlens.plans import student_reports as stu
+from ledgerlens.session import output_dir
 from ledgerlens.sources.tables import read_landing, read_sales, read_students
 
 # ---- sales reports ---------------------------------------------------------
@@ -265,3 +267,23 @@ def duplicate_landing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_landing_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.approx_distinct_landing_orders(read_landing(spark, data_dir))
+
+
+# ---- exports ---------------------------------------------------------------
+
+
+def sales_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten sales reports to a fresh output folder; one row per report."""
+    return rr.sales_report_run(read_sales(spark, data_dir), output_dir(spark, "sales_reports"))
+
+
+def student_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four student reports to a fresh output folder; one row per report."""
+    return rr.student_report_run(read_students(spark, data_dir), output_dir(spark, "student_reports"))
+
+
+def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the warehouse revenue CSV and return its numbered lines."""
+    sales = read_sales(spark, data_dir)
+    rr.write_export_report_csv(spark, sales, output_dir(spark, "warehouse_revenue_csv"))
+    return rr.export_report_csv(sales)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(path)
         return spark.sparkContext.getCheckpointDir() or path
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+
+
+OUTPUT_DIR_CONF = "spark.ledgerlens.output.dir"
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run's written results.
+
+    Under ``spark.ledgerlens.output.dir`` when set, else under the shared
+    checkpoint folder; each call gets a new sub-folder, so runs never
+    overwrite each other.
+    """
+    base = spark.conf.get(OUTPUT_DIR_CONF, None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
