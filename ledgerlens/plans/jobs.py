@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import landing as ld
+from ledgerlens.plans import models as md
 from ledgerlens.plans import report_runs as rr
 from ledgerlens.plans import sales_analyses as sa
 from ledgerlens.plans import sales_quality as sq
@@ -287,3 +288,22 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = read_sales(spark, data_dir)
     rr.write_export_report_csv(spark, sales, output_dir(spark, "warehouse_revenue_csv"))
     return rr.export_report_csv(sales)
+
+
+# ---- models ----------------------------------------------------------------
+
+
+def exam_score_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.exam_score_predictions(read_students(spark, data_dir))
+
+
+def high_achiever_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.high_achiever_classifier(read_students(spark, data_dir))
+
+
+def student_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.student_segments(read_students(spark, data_dir))
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return md.revenue_forecast(read_sales(spark, data_dir))
