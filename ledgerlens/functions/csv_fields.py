@@ -30,8 +30,23 @@ def strip_one_cr(line: Column) -> Column:
 
 
 def raw_fields(line: Column) -> Column:
-    """Array of raw field texts, quotes included; empty fields are kept."""
-    return F.split(line, SEPARATOR_PATTERN, -1)
+    """Array of raw field texts, quotes included; empty fields are kept.
+
+    A line without any quote splits on every comma (a plain split, no
+    look-ahead); only quoted lines pay for the quote-aware pattern.
+    """
+    return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
+        F.split(line, SEPARATOR_PATTERN, -1)
+    )
+
+
+# The first field of a line: a whole quoted run or everything up to a comma.
+FIRST_FIELD_PATTERN = r'^("(?:[^"]|"")*"|[^,]*)'
+
+
+def first_field(line: Column) -> Column:
+    """Raw text of the line's first field, without splitting the rest."""
+    return F.regexp_extract(line, FIRST_FIELD_PATTERN, 1)
 
 
 def well_formed(fields: Column) -> Column:

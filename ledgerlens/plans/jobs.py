@@ -307,3 +307,7 @@ def student_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.revenue_forecast(read_sales(spark, data_dir))
+
+
+def late_delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ld.late_delivery_profile(read_landing(spark, data_dir), read_sales(spark, data_dir))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.csv_fields import (
+    first_field,
     parse_date,
     parse_int,
     parse_money,
@@ -313,8 +314,12 @@ def sales_constraint_violations(landing: DataFrame, sales: DataFrame) -> DataFra
 
 
 def _first_field_lines(landing: DataFrame) -> DataFrame:
-    lines = data_lines(landing)
-    return lines.withColumn("order_number", unquote(F.get(F.col("_raw"), 0)))
+    """Data lines with their first field (the order number) unquoted."""
+    text = strip_one_cr(F.col("line"))
+    lines = landing.select("file_name", "line_no", "landed_at", text.alias("_text")).where(
+        (F.col("_text") != "") & (F.col("_text") != LANDING_HEADER)
+    )
+    return evaluated_once(lines.withColumn("order_number", unquote(first_field(F.col("_text")))))
 
 
 def duplicate_landing_keys(landing: DataFrame, sales: DataFrame) -> DataFrame:
@@ -346,3 +351,32 @@ def approx_distinct_landing_orders(landing: DataFrame, rsd: float = 0.01) -> Dat
         F.count(F.lit(1)).alias("n_data_lines"),
         F.approx_count_distinct(key, rsd).cast("bigint").alias("approx_distinct_orders"),
     )
+
+
+# Delay bands of the late-delivery profile, in days from order date to the
+# landing date: (label, lowest, highest); None means unbounded.
+DELAY_BANDS = [
+    ("0-30 days", 0, 30),
+    ("31-90 days", 31, 90),
+    ("91-365 days", 91, 365),
+    ("over 365 days", 366, None),
+]
+
+
+def late_delivery_profile(landing: DataFrame, sales: DataFrame) -> DataFrame:
+    """Accepted orders per landing file and warehouse, by delivery delay band.
+
+    The delay is the number of days from the order's date to the calendar
+    date (UTC) its file landed.  Orders without a date, or dated after their
+    landing day, fall in 'undated' and 'future' respectively.
+    """
+    winners = LandingLoad(landing, sales).winners
+    delay = F.datediff(_landing_date("landed_at"), F.col("date"))
+    band = F.when(F.col("date").isNull(), "undated").when(delay < 0, "future")
+    for label, lo, hi in DELAY_BANDS:
+        cond = delay >= lo if hi is None else delay.between(lo, hi)
+        band = band.when(cond, label)
+    return winners.groupBy("file_name", "warehouse", band.alias("delay_band")).agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.max(delay).cast("int").alias("max_delay_days"),
+    )

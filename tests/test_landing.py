@@ -194,3 +194,25 @@ def test_approx_distinct_within_five_percent(spark, data_root):
         n, keys = exact[r.landing_date]
         assert r.n_data_lines == n
         assert abs(r.approx_distinct_orders - len(keys)) <= 0.05 * len(keys)
+
+
+def test_late_delivery_profile_matches_reference(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    landing = read_landing(spark, data_dir)
+    sales = read_sales(spark, data_dir)
+    lines = [(r.file_name, r.line_no, r.line, r.landed_at) for r in landing.collect()]
+    keys = {r.order_number for r in sales.select("order_number").collect()}
+    accepted, _, winners = ref.classify(lines, keys)
+    want = Counter()
+    for key, order in accepted.items():
+        landed_at, file_name, _ = winners[key]
+        date = order[1]
+        if date is None:
+            band = "undated"
+        else:
+            delay = (landed_at.astimezone(dt.timezone.utc).date() - date).days
+            band = ("future" if delay < 0 else "0-30 days" if delay <= 30 else "31-90 days" if delay <= 90
+                    else "91-365 days" if delay <= 365 else "over 365 days")
+        want[(file_name, order[2], band)] += 1
+    got = {(r.file_name, r.warehouse, r.delay_band): r.n_orders for r in ld.late_delivery_profile(landing, sales).collect()}
+    assert got == dict(want)
