@@ -159,9 +159,25 @@ def table_keys(sales: DataFrame) -> DataFrame:
     return sales.select("order_number", F.lit(True).alias("_in_table"))
 
 
+def existing_keys(keys: DataFrame, sales: DataFrame) -> DataFrame:
+    """The order numbers of ``keys`` that the order table already holds, flagged.
+
+    The delivered keys are de-duplicated first (a partial aggregation), then
+    the table's key column is semi-joined against them.  A delivery is
+    usually far smaller than the table, so adaptive execution can broadcast
+    the delivered keys and the table's keys are scanned but never shuffled.
+    """
+    distinct = keys.select("order_number").distinct()
+    return (
+        sales.select("order_number")
+        .join(distinct, "order_number", "left_semi")
+        .select("order_number", F.lit(True).alias("_in_table"))
+    )
+
+
 def _valid_with_table_flag(parsed: DataFrame, sales: DataFrame) -> DataFrame:
     valid = parsed.where(F.col("reason").isNull()).withColumn("order_number", F.col("_f_order_number"))
-    flagged = valid.join(table_keys(sales), "order_number", "left")
+    flagged = valid.join(existing_keys(valid, sales), "order_number", "left")
     return flagged.withColumn("_in_table", F.coalesce(F.col("_in_table"), F.lit(False)))
 
 
@@ -303,7 +319,7 @@ def sales_constraint_violations(landing: DataFrame, sales: DataFrame) -> DataFra
     keyed = parsed.where(shaped & key.isNotNull() & (key != "")).groupBy(
         key.alias("order_number")
     ).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = keyed.join(table_keys(sales), "order_number", "left")
+    keyed = keyed.join(existing_keys(keyed, sales), "order_number", "left")
     involved = F.when((F.col("_n") >= 2) | F.col("_in_table").isNotNull(), F.col("_n")).otherwise(0)
     dupes = keyed.agg(F.coalesce(F.sum(involved), F.lit(0)).alias("n_rows")).select(
         F.lit("order_number").alias("column_name"), F.lit("duplicate").alias("rule"), "n_rows"
@@ -335,7 +351,7 @@ def duplicate_landing_keys(landing: DataFrame, sales: DataFrame) -> DataFrame:
     per_key = per_text.groupBy("order_number").agg(
         F.sum("_c").cast("bigint").alias("n_lines"), F.count(F.lit(1)).cast("bigint").alias("n_versions")
     )
-    flagged = per_key.join(table_keys(sales), "order_number", "left").withColumn(
+    flagged = per_key.join(existing_keys(per_key, sales), "order_number", "left").withColumn(
         "in_table", F.col("_in_table").isNotNull()
     )
     return flagged.where((F.col("n_lines") >= 2) | F.col("in_table")).select(
