@@ -64,9 +64,10 @@ def ordered_lines(df: DataFrame) -> DataFrame:
 def write_report_csv(df: DataFrame, path: str, line_sep: str = "\n") -> int:
     """Write ``df`` (already in report order) as one CSV file under ``path``.
 
-    Returns the number of data lines written, counted by reading the file
-    back with Spark, so it works on any file system the session can reach.
+    ``path`` must not exist yet; nothing already there is replaced.  Returns
+    the number of data lines written, counted by reading the file back with
+    Spark, so it works on any file system the session can reach.
     """
     lines = ordered_lines(df).repartition(1).sortWithinPartitions("_k").select("line")
-    lines.write.mode("overwrite").option("lineSep", line_sep).text(path)
+    lines.write.mode("errorifexists").option("lineSep", line_sep).text(path)
     return df.sparkSession.read.text(path).count() - 1
