@@ -175,9 +175,15 @@ def existing_keys(keys: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def _valid_with_table_flag(parsed: DataFrame, sales: DataFrame) -> DataFrame:
+def _valid_with_table_flag(parsed: DataFrame, landing: DataFrame, sales: DataFrame) -> DataFrame:
+    """Valid lines flagged when their key is already in the order table.
+
+    The keys looked up are the first fields of all data lines -- a cheap
+    extract that covers every valid line's key -- so the full parse runs once.
+    """
     valid = parsed.where(F.col("reason").isNull()).withColumn("order_number", F.col("_f_order_number"))
-    flagged = valid.join(existing_keys(valid, sales), "order_number", "left")
+    delivered = _first_field_lines(landing).select("order_number")
+    flagged = valid.join(existing_keys(delivered, sales), "order_number", "left")
     return flagged.withColumn("_in_table", F.coalesce(F.col("_in_table"), F.lit(False)))
 
 
@@ -211,7 +217,7 @@ class LandingLoad:
         self.landing = landing
         self.sales = sales
         self.parsed = parse_lines(landing)
-        self.flagged = _valid_with_table_flag(self.parsed, sales)
+        self.flagged = _valid_with_table_flag(self.parsed, landing, sales)
         self.winners = winning_versions(self.flagged)
 
     @property
