@@ -12,7 +12,7 @@ from ledgerlens.plans import jobs
 from ledgerlens.plans import report_runs as rr
 from ledgerlens.plans import sales_reports as sr
 from ledgerlens.plans import student_reports as stu
-from ledgerlens.sources.export import numbered_csv_lines, write_report_csv
+from ledgerlens.sources.export import write_report_csv
 from ledgerlens.sources.tables import read_sales, read_students
 
 
