@@ -98,10 +98,13 @@ def band_label(
     return expr.otherwise(fallback) if expr is not None else F.lit(fallback)
 
 
-def normalized_text(col: str) -> Column:
-    """Text with surrounding white space removed and letters lower-cased.
+def folded_text(col: str) -> Column:
+    """Text with surrounding white space removed and letters lower-cased."""
+    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
 
-    An empty result becomes NULL, so blank and missing values group together.
-    """
-    folded = F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+
+def normalized_text(col: str) -> Column:
+    """:func:`folded_text`, with an empty result as NULL, so blank and
+    missing values group together."""
+    folded = folded_text(col)
     return F.when(folded == "", F.lit(None).cast("string")).otherwise(folded)

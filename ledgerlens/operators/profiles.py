@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.measures import normalized_text
+from ledgerlens.functions.measures import folded_text
 
 
 def _quote(name: str) -> str:
@@ -134,7 +134,7 @@ def text_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where(F.col("spelling").isNotNull())
         .groupBy("column_name", "spelling")
         .agg(F.count(F.lit(1)).alias("n_rows"))
-        .withColumn("normalized", normalized_text("spelling"))
+        .withColumn("normalized", folded_text("spelling"))
     )
     w = Window.partitionBy("column_name", "normalized")
     return (

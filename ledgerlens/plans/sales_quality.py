@@ -105,7 +105,7 @@ WITH v AS (
   UNION ALL SELECT 'product_line', product_line FROM part_sales
   UNION ALL SELECT 'payment', payment FROM part_sales),
 s AS (
-  SELECT column_name, spelling, nullif(lower(regexp_replace(spelling, '^\s+|\s+$', '', 'g')), '') AS normalized,
+  SELECT column_name, spelling, lower(regexp_replace(spelling, '^\s+|\s+$', '', 'g')) AS normalized,
          COUNT(*) AS n_rows
   FROM v WHERE spelling IS NOT NULL GROUP BY column_name, spelling)
 SELECT column_name, spelling, normalized, n_rows FROM s
