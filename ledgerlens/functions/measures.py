@@ -52,7 +52,7 @@ def desc(col: str) -> Column:
     return F.desc_nulls_first(col)
 
 
-def reference_month_label(date: str = "date") -> Column:
+def summer_month_label(date: str = "date") -> Column:
     """'June' for month 6, 'July' for month 7, 'August' for anything else.
 
     A NULL date falls into 'August' too, as the CASE expression it mirrors

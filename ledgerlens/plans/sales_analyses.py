@@ -263,7 +263,7 @@ def warehouse_product_scorecard(sales: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over a ``part_sales`` view (DuckDB dialect).
+# Equivalent SQL over a ``part_sales`` view (DuckDB dialect).
 
 NET = "SUM(total) - SUM(payment_fee)"
 

@@ -88,7 +88,7 @@ def approx_order_total_quantiles(sales: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over a ``part_sales`` view (DuckDB dialect).
+# Equivalent SQL over a ``part_sales`` view (DuckDB dialect).
 
 SALES_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, COUNT(*) AS n_rows, COUNT(*) - COUNT({c}) AS n_null, "

@@ -20,7 +20,7 @@ from ledgerlens.functions.measures import (
     exact_mean,
     net_revenue,
     padded_month_name,
-    reference_month_label,
+    summer_month_label,
 )
 from ledgerlens.operators.ranking import both_ends_per_group, top_k_per_group
 from ledgerlens.operators.trends import previous_row_change
@@ -30,7 +30,7 @@ def wholesale_monthly_cells(sales: DataFrame, client_type: str = "Wholesale") ->
     """Unsorted cells of :func:`wholesale_monthly_revenue`."""
     return (
         sales.where(F.col("client_type") == client_type)
-        .groupBy("product_line", reference_month_label("date").alias("month"), "warehouse")
+        .groupBy("product_line", summer_month_label("date").alias("month"), "warehouse")
         .agg(net_revenue().alias("net_revenue"))
     )
 
@@ -195,7 +195,7 @@ SALES_REPORTS = {
 }
 
 
-# Reference SQL for each report over a ``part_sales`` view, for checking the
+# Equivalent SQL for each report over a ``part_sales`` view, for checking the
 # DataFrame plans against an independent engine (DuckDB dialect).
 
 NET = "SUM(total) - SUM(payment_fee)"

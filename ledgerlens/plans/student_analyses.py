@@ -144,7 +144,7 @@ def exam_score_regression(students: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double, n bigint, r2 double")
 
 
-# Reference SQL over a ``student_records`` view (DuckDB dialect).
+# Equivalent SQL over a ``student_records`` view (DuckDB dialect).
 
 SCORE_BY_FACTOR_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS factor, {c} AS value, COUNT(*) AS n_students, AVG(exam_score) AS avg_exam_score "

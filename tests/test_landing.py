@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-import landing_reference as ref
+import plain_landing as ref
 from ledgerlens.plans import landing as ld
 from ledgerlens.sources.schemas import LANDING_SCHEMA, SALES_SCHEMA
 from ledgerlens.sources.tables import read_landing, read_sales
@@ -95,7 +95,7 @@ def test_hand_lines_accepted(hand):
     assert got["X016"].payment_fee == D("0.50")
 
 
-def test_hand_lines_match_reference(hand):
+def test_hand_lines_match_plain_rules(hand):
     landing, sales = hand
     accepted, quarantine, _ = _expected(HAND_LINES, {"EXIST01"})
     got = {r.order_number: tuple(r) for r in ld.load_sales_files(landing, sales).collect()}
@@ -105,7 +105,7 @@ def test_hand_lines_match_reference(hand):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_load_matches_reference_on_tables(spark, data_root, folder):
+def test_load_matches_plain_rules_on_tables(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     landing = read_landing(spark, data_dir)
     sales = read_sales(spark, data_dir)
@@ -133,7 +133,7 @@ def test_load_matches_reference_on_tables(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_violations_match_reference(spark, data_root, folder):
+def test_violations_match_plain_rules(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     landing = read_landing(spark, data_dir)
     sales = read_sales(spark, data_dir)
@@ -196,7 +196,7 @@ def test_approx_distinct_within_five_percent(spark, data_root):
         assert abs(r.approx_distinct_orders - len(keys)) <= 0.05 * len(keys)
 
 
-def test_late_delivery_profile_matches_reference(spark, data_root):
+def test_late_delivery_profile_matches_plain_rules(spark, data_root):
     data_dir = f"{data_root}/odd"
     landing = read_landing(spark, data_dir)
     sales = read_sales(spark, data_dir)
