@@ -115,3 +115,12 @@ def test_scans_prune_columns_and_push_filters(spark, data_root):
     assert "PushedFilters: [IsNotNull(extracurricular_activities), IsNotNull(hours_studied)" in plan
     read_schema = plan.split("ReadSchema: ")[1].split(">")[0]
     assert read_schema.count(":") == 3
+
+
+def test_global_dense_rank_never_gathers_raw_rows(spark, data_root):
+    df = jobs.student_dense_rank(spark, f"{data_root}/sf0.001")
+    lines = [ln.strip(" +-:") for ln in _plan(df).splitlines()]
+    for i, ln in enumerate(lines):
+        if ln.startswith("Exchange SinglePartition"):
+            # Only the de-duplicated scores are brought together, never the rows.
+            assert lines[i + 1].startswith("HashAggregate"), lines[i + 1]
