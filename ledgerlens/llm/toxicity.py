@@ -49,15 +49,15 @@ def covering_forms(toxic: list[list[str]], clean: list[list[str]], times: int =
     Each next form is in the most toxic documents that still lack cover. It
     must be in at least three of them and ``min_share`` of all, and, were both
     labels as frequent, ``min_precision`` of the documents with it would be
-    toxic. It must also follow about as many different words as there are
-    documents: in copies of one document a word always follows the same one.
+    toxic. It must also follow half as many different words as it has
+    documents, or 20: in copies of one document a word follows the same one.
     """
     in_clean = Counter(form for words in clean for form in {form for _, form in with_stems(words)})
     pairs = [set(with_stems(words)) for words in toxic]
     in_toxic = Counter(form for own in pairs for form in {form for _, form in own})
     follows = Counter(form for _, form in set().union(*pairs))
     balance = len(toxic) / max(1, len(clean))
-    sharp = {form for form, n in in_toxic.items() if n >= min_precision * (n + in_clean[form] * balance) and follows[form] >= max(3, 0.5 * n)}
+    sharp = {form for form, n in in_toxic.items() if n >= min_precision * (n + in_clean[form] * balance) and follows[form] >= min(20, max(3, 0.5 * n))}
     least, chosen, left = max(3, min_share * len(toxic)), set(), [({form for _, form in own} & sharp, times) for own in pairs]
     while gain := Counter(form for forms, _ in left for form in forms):
         form, n = max(gain.items(), key=lambda x: (x[1], x[0]))

@@ -48,7 +48,9 @@ def character_triples(text: Column) -> Column:
     """Numbers of a text's overlapping character triples, with both ends marked."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]", "0"), r"[^a-z0./\-_%~+:=]", "*")
     codes = F.transform(F.regexp_extract_all(F.concat(F.lit("^^"), plain, F.lit("$")), F.lit("(.)"), F.lit(1)), lambda c: F.instr(F.lit(ALPHABET), c) - 1)
-    return F.transform(F.slice(codes, 3, F.size(codes)), lambda c, i: F.get(codes, i) * SIZE * SIZE + F.get(codes, i + 1) * SIZE + c)
+    # Each array is shifted against the one before; where one ends first, the number is null.
+    pairs = F.zip_with(codes, F.slice(codes, 2, F.size(codes)), lambda a, b: a * SIZE + b)
+    return F.filter(F.zip_with(pairs, F.slice(codes, 3, F.size(codes)), lambda ab, c: ab * SIZE + c), F.isnotnull)
 
 
 def triple_log_ratios(labelled: DataFrame) -> DataFrame:
