@@ -1,11 +1,11 @@
 """Column expressions that split delivered CSV lines and validate their fields.
 
-Lines are split JVM-side at every comma that lies outside double quotes (a
-comma followed by an even number of quote characters).  A field that starts
-with a quote must be one whole quoted run (``""`` inside stands for one
-quote); a line with any other field starting with a quote -- text after a
-closing quote, an unterminated quote -- is malformed and counts as having the
-wrong field count.
+A field that starts with a quote runs to the closing quote before the next
+comma or the end (``""`` inside stands for one quote); any other field runs to
+the next comma, and quotes inside it are ordinary text.  A field that starts
+with a quote but has no such end is malformed, and its line counts as having
+the wrong field count.  The patterns are possessive, so they never backtrack
+and a field may have any length.
 """
 
 from __future__ import annotations
@@ -13,15 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field separator: a comma with an even number of quotes after it.
-SEPARATOR_PATTERN = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # A whole quoted field.
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+QUOTED_PATTERN = rf"\A{QUOTED}\z"
+# A field: a quoted run that ends where the field does, or all up to a comma.
+FIELD = rf"{QUOTED}(?=,|\z)|[^,]*+"
 
 # Literal forms accepted by the typed columns.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
-MONEY_PATTERN = r"^[+-]?(\d+(\.\d{0,2})?|\.\d{1,2})$"
+DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
+INTEGER_PATTERN = r"\A[+-]?\d++\z"
+MONEY_PATTERN = r"\A[+-]?(?:\d++(?:\.\d{0,2})?|\.\d{1,2})\z"
+# Stands for an amount with more digits than a decimal holds.
+HUGE = "9" * 36
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -32,21 +35,17 @@ def strip_one_cr(line: Column) -> Column:
 def raw_fields(line: Column) -> Column:
     """Array of raw field texts, quotes included; empty fields are kept.
 
-    A line without any quote splits on every comma (a plain split, no
-    look-ahead); only quoted lines pay for the quote-aware pattern.
+    A line without any quote splits on every comma; only quoted lines pay for
+    the quote-aware pattern.
     """
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)).otherwise(
-        F.split(line, SEPARATOR_PATTERN, -1)
+        F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"), F.lit(1))
     )
 
 
-# The first field of a line: a whole quoted run or everything up to a comma.
-FIRST_FIELD_PATTERN = r'^("(?:[^"]|"")*"|[^,]*)'
-
-
 def first_field(line: Column) -> Column:
     """Raw text of the line's first field, without splitting the rest."""
-    return F.regexp_extract(line, FIRST_FIELD_PATTERN, 1)
+    return F.regexp_extract(line, rf"\A({FIELD})", 1)
 
 
 def well_formed(fields: Column) -> Column:
@@ -56,7 +55,7 @@ def well_formed(fields: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Field value: quotes removed and ``""`` undone; an unquoted empty field is NULL."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    quoted = field.startswith('"') & field.rlike(QUOTED_PATTERN)
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
     return F.when(field == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(field)
 
@@ -73,5 +72,7 @@ def parse_int(text: Column) -> Column:
 
 def parse_money(text: Column) -> Column:
     """Exact decimal(38,2) for a plain decimal literal with at most two
-    fractional digits, else NULL.  Range is checked separately."""
-    return F.when(text.rlike(MONEY_PATTERN), text.try_cast("decimal(38,2)"))
+    fractional digits, else NULL.  Range is checked separately; a literal with
+    too many digits for the type counts as a huge amount."""
+    value = F.coalesce(text.try_cast("decimal(38,2)"), F.lit(HUGE).cast("decimal(38,2)"))
+    return F.when(text.rlike(MONEY_PATTERN), value)

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many distinct values, a global ordering is computed in value
-# ranges rather than in a single window partition.
-SINGLE_PARTITION_LIMIT = 1_000_000
+from ledgerlens.session import checkpointed
+
+# Rows that a lookup table may have to be sent to every task.
+LOOKUP_ROWS = 100_000
 
 
 def _order(col: str, descending: bool) -> Column:
@@ -92,13 +93,17 @@ def dense_rank_prefix(
     return head.withColumn(name, F.dense_rank().over(w).cast("bigint"))
 
 
+def small_lookup(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast when counting shows that it is small.
+
+    A larger one joins as it is, and adaptive execution splits skewed keys.
+    """
+    table = checkpointed(table)
+    return F.broadcast(table) if table.count() <= LOOKUP_ROWS else table
+
+
 def value_positions(
-    values: DataFrame,
-    measure: str,
-    weight: str | None = None,
-    descending: bool = True,
-    single_partition_limit: int = SINGLE_PARTITION_LIMIT,
-    ranges: int | None = None,
+    values: DataFrame, measure: str, weight: str | None = None, descending: bool = True
 ) -> DataFrame:
     """Position of each distinct value in sorted order, plus cumulative weight.
 
@@ -108,107 +113,43 @@ def value_positions(
     ``weight`` is given, ``cum_weight``: the total weight of this value and
     all values before it.
 
-    Up to ``single_partition_limit`` distinct values are ordered in one window
-    partition.  Beyond that the values are cut into ranges at approximate
-    quantiles, ordered within each range in parallel, and shifted by the
-    running totals of the ranges before them.  The cut points are computed once
-    and enter the plan as literals, so a recomputed task sees the same ranges.
+    The values are range-partitioned and sorted once and written to the shared
+    checkpoint folder, each with its partition and place in it, so recomputed
+    tasks see the same ranges.  Totals per partition, one row each, then shift
+    the places within partitions to places in the whole order.
     """
-    order = _order(measure, descending)
-    n_values = values.count() if ranges is None else None
-    if ranges is None and n_values <= single_partition_limit:
-        w = Window.orderBy(order)
-        out = values.withColumn("position", F.row_number().over(w).cast("bigint"))
-        if weight is not None:
-            out = out.withColumn(
-                "cum_weight",
-                F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-            )
-        return out
-
-    k = ranges or max(2, -(-n_values // single_partition_limit))
-    probs = [i / k for i in range(1, k)]
-    cuts = (
-        values.where(F.col(measure).isNotNull())
-        .agg(F.percentile_approx(measure, probs, 10_000).alias("cuts"))
-        .first()["cuts"]
-    )
-    cuts = sorted(set(cuts or []))
-    # Range id follows the sort direction; the NULL value gets its own range
-    # before (descending) or after (ascending) all others.
-    above = F.lit(0)
-    for c in cuts:
-        above = above + F.when(F.col(measure) > F.lit(c), 1).otherwise(0)
-    if descending:
-        rid = F.when(F.col(measure).isNull(), F.lit(-1)).otherwise(F.lit(len(cuts)) - above)
-    else:
-        rid = F.when(F.col(measure).isNull(), F.lit(len(cuts) + 1)).otherwise(above)
-    tagged = values.withColumn("_range", rid)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if weight is not None:
-        aggs.append(F.sum(weight).alias("_w"))
-    per_range = tagged.groupBy("_range").agg(*aggs)
-    # One row per range: at most len(cuts) + 2 rows, a bounded table.
-    wr = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select(
-        "_range",
-        F.coalesce(F.sum("_n").over(wr), F.lit(0)).alias("_n_before"),
-        *(
-            [F.coalesce(F.sum("_w").over(wr), F.lit(0)).alias("_w_before")]
-            if weight is not None
-            else []
-        ),
-    )
-    w = Window.partitionBy("_range").orderBy(order)
-    local = tagged.withColumn("_pos", F.row_number().over(w))
+    placed = values.orderBy(_order(measure, descending)).withColumn("_id", F.monotonically_increasing_id())
+    # The id holds the partition's number above 33 bits of the row's place.
+    placed = checkpointed(placed).withColumn("_range", F.shiftright("_id", 33))
+    totals = [F.count(F.lit(1)).alias("_n")]
     if weight is not None:
-        local = local.withColumn(
-            "_cum", F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0))
-        )
-    joined = local.join(F.broadcast(offsets), "_range")
-    out = joined.withColumn(
-        "position", (F.col("_pos") + F.col("_n_before")).cast("bigint")
+        totals.append(F.sum(weight).alias("_w"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(*totals)
+    offsets = offsets.select(
+        "_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in offsets.columns[1:]]
     )
+    out = placed.join(F.broadcast(offsets), "_range")
+    place = F.col("_id").bitwiseAND((1 << 33) - 1) + 1
+    out = out.withColumn("position", (place + F.col("_n_before")).cast("bigint"))
     if weight is not None:
-        out = out.withColumn("cum_weight", F.col("_cum") + F.col("_w_before"))
-    return out.drop("_range", "_pos", "_cum", "_n_before", "_w_before")
+        upto = Window.partitionBy("_range").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+        out = out.withColumn("cum_weight", F.sum(weight).over(upto) + F.col("_w_before"))
+    return out.drop("_id", "_range", "_n_before", "_w_before")
 
 
-def dense_rank_all(
-    df: DataFrame,
-    measure: str,
-    descending: bool = True,
-    name: str = "dense_rank",
-    single_partition_limit: int = SINGLE_PARTITION_LIMIT,
-    ranges: int | None = None,
-) -> DataFrame:
+def dense_rank_all(df: DataFrame, measure: str, descending: bool = True, name: str = "dense_rank") -> DataFrame:
     """Dense rank of every row by ``measure`` over the whole table.
 
     The dense rank of a row is the position of its value among the distinct
     values.  Distinct values are found with a partial aggregation, positioned
-    by :func:`value_positions`, and joined back on the value with a null-safe
-    key.  The join is a plain equi-join, so adaptive execution may broadcast
-    the distinct side when it is small and splits skewed values otherwise.
+    by :func:`value_positions`, and joined back on the value.
     """
-    distinct = df.select(measure).distinct()
-    ranked = value_positions(
-        distinct,
-        measure,
-        descending=descending,
-        single_partition_limit=single_partition_limit,
-        ranges=ranges,
-    ).select(F.col(measure).alias("_value"), F.col("position").alias(name))
-    joined = df.join(ranked, df[measure].eqNullSafe(ranked["_value"]), "inner")
-    return joined.drop("_value")
-
-
-def global_rank(
-    df: DataFrame,
-    measure: str,
-    descending: bool = True,
-    name: str = "rank",
-    single_partition_limit: int = SINGLE_PARTITION_LIMIT,
-) -> DataFrame:
+    ranked = value_positions(df.select(measure).distinct(), measure, descending=descending)
+    return _join_rank(df, ranked.select(F.col(measure).alias("_value"), F.col("position").alias(name)), measure)
+
+
+def global_rank(df: DataFrame, measure: str, descending: bool = True, name: str = "rank") -> DataFrame:
     """Gapped rank (1, 1, 3) of every row by ``measure`` over the whole frame.
 
     A row's rank is one plus the number of rows whose value sorts strictly
@@ -216,11 +157,11 @@ def global_rank(
     :func:`value_positions`, and the rank is joined back on the value.
     """
     counts = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_w"))
-    ranked = value_positions(
-        counts, measure, weight="_w", descending=descending,
-        single_partition_limit=single_partition_limit,
-    ).select(
-        F.col(measure).alias("_value"),
-        (F.col("cum_weight") - F.col("_w") + 1).cast("bigint").alias(name),
-    )
+    ranked = value_positions(counts, measure, weight="_w", descending=descending)
+    rank = (F.col("cum_weight") - F.col("_w") + 1).cast("bigint")
+    return _join_rank(df, ranked.select(F.col(measure).alias("_value"), rank.alias(name)), measure)
+
+
+def _join_rank(df: DataFrame, ranked: DataFrame, measure: str) -> DataFrame:
+    ranked = small_lookup(ranked)
     return df.join(ranked, df[measure].eqNullSafe(ranked["_value"]), "inner").drop("_value")

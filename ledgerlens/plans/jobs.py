@@ -242,12 +242,21 @@ def exam_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- delivered files --------------------------------------------------------
 
 
+def _written_load(spark: SparkSession, data_dir: str, result: str, merged: bool = False) -> DataFrame:
+    """Write one load of the delivered lines to a fresh folder and read a part of it."""
+    folder = output_dir(spark, "sales_load")
+    ld.write_load(read_landing(spark, data_dir), read_sales(spark, data_dir), folder, merged)
+    return spark.read.parquet(f"{folder}/{result}")
+
+
 def load_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ld.load_sales_files(read_landing(spark, data_dir), read_sales(spark, data_dir))
+    """Write accepted orders and quarantined lines; returns the orders."""
+    return _written_load(spark, data_dir, "orders")
 
 
 def quarantine_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ld.quarantine_sales_lines(read_landing(spark, data_dir), read_sales(spark, data_dir))
+    """Write accepted orders and quarantined lines; returns the lines."""
+    return _written_load(spark, data_dir, "quarantine")
 
 
 def sales_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +264,8 @@ def sales_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def append_sales_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ld.append_sales_batch(read_landing(spark, data_dir), read_sales(spark, data_dir))
+    """Write the order table with accepted orders added, and quarantined lines; returns the table."""
+    return _written_load(spark, data_dir, "orders", merged=True)
 
 
 def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ from ledgerlens.functions.csv_fields import (
     unquote,
     well_formed,
 )
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.schemas import (
     LANDING_HEADER,
     MONEY_LIMIT,
@@ -139,26 +140,6 @@ def parse_lines(landing: DataFrame) -> DataFrame:
     return evaluated_once(parsed)
 
 
-def typed_order_columns(prefix: str = "") -> list[Column]:
-    """The ten order columns, typed as declared, from parsed line columns."""
-    out = []
-    for c in SALES_COLUMNS:
-        if c == "date":
-            out.append(F.col(f"{prefix}_t_date").alias("date"))
-        elif c == "quantity":
-            out.append(F.col(f"{prefix}_t_quantity").alias("quantity"))
-        elif c in SALES_MONEY_COLUMNS:
-            out.append(F.col(f"{prefix}_t_{c}").cast("decimal(6,2)").alias(c))
-        else:
-            out.append(F.col(f"{prefix}_f_{c}").alias(c))
-    return out
-
-
-def table_keys(sales: DataFrame) -> DataFrame:
-    """Keys already in the order table, flagged."""
-    return sales.select("order_number", F.lit(True).alias("_in_table"))
-
-
 def existing_keys(keys: DataFrame, sales: DataFrame) -> DataFrame:
     """The order numbers of ``keys`` that the order table already holds, flagged.
 
@@ -175,34 +156,41 @@ def existing_keys(keys: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
-def _valid_with_table_flag(parsed: DataFrame, landing: DataFrame, sales: DataFrame) -> DataFrame:
-    """Valid lines flagged when their key is already in the order table.
+def checked_lines(landing: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every data line with its first broken rule and its order's typed values.
 
-    The keys looked up are the first fields of all data lines -- a cheap
-    extract that covers every valid line's key -- so the full parse runs once.
+    Lines are parsed once and written to the shared checkpoint folder.
+    ``reason`` is NULL for a line that the load may accept; the ten order
+    columns are NULL where the line doesn't hold them.
     """
-    valid = parsed.where(F.col("reason").isNull()).withColumn("order_number", F.col("_f_order_number"))
-    delivered = _first_field_lines(landing).select("order_number")
-    flagged = valid.join(existing_keys(delivered, sales), "order_number", "left")
-    return flagged.withColumn("_in_table", F.coalesce(F.col("_in_table"), F.lit(False)))
+    values = []
+    for c in SALES_COLUMNS:
+        if c in SALES_MONEY_COLUMNS:
+            values.append(F.col(f"_t_{c}").try_cast("decimal(6,2)").alias(c))
+        else:
+            values.append(F.col(f"_t_{c}" if c in ("date", "quantity") else f"_f_{c}").alias(c))
+    parsed = checkpointed(parse_lines(landing).select("file_name", "line_no", "line", "landed_at", "reason", *values))
+    known = existing_keys(parsed.where(F.col("reason").isNull()), sales)
+    return parsed.join(known, "order_number", "left").select(
+        "file_name", "line_no", "line", "landed_at", F.coalesce("reason", F.when(F.col("_in_table"), "existing_key")).alias("reason"), *SALES_COLUMNS
+    )
 
 
-def winning_versions(flagged: DataFrame) -> DataFrame:
+def winning_versions(lines: DataFrame) -> DataFrame:
     """One row per order number: its winning valid line, as a typed order
     plus the line's ``file_name``, ``line_no`` and ``landed_at``."""
-    candidates = flagged.where(~F.col("_in_table"))
-    version = F.struct(
-        F.col("landed_at"),
-        F.col("file_name"),
-        F.col("line_no"),
-        *typed_order_columns(),
-    )
-    best = candidates.groupBy("order_number").agg(F.max(version).alias("_w"))
-    return best.select(
-        *[F.col(f"_w.{c}").alias(c) for c in SALES_COLUMNS],
-        F.col("_w.file_name").alias("file_name"),
-        F.col("_w.line_no").alias("line_no"),
-        F.col("_w.landed_at").alias("landed_at"),
+    version = F.struct("landed_at", "file_name", "line_no", *SALES_COLUMNS)
+    best = lines.where(F.col("reason").isNull()).groupBy("order_number").agg(F.max(version).alias("_w"))
+    return best.select("_w.*")
+
+
+def quarantined(lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """Every data line that is not the winning line of an accepted order."""
+    won = winners.select("file_name", "line_no", F.lit(True).alias("_won"))
+    return (
+        lines.join(won, ["file_name", "line_no"], "left")
+        .where(F.col("_won").isNull())
+        .select("file_name", "line_no", "line", F.coalesce("reason", F.lit("superseded")).alias("reason"))
     )
 
 
@@ -215,35 +203,18 @@ class LandingLoad:
 
     def __init__(self, landing: DataFrame, sales: DataFrame):
         self.landing = landing
-        self.sales = sales
-        self.parsed = parse_lines(landing)
-        self.flagged = _valid_with_table_flag(self.parsed, landing, sales)
-        self.winners = winning_versions(self.flagged)
+        self.lines = checked_lines(landing, sales)
+        self.winners = winning_versions(self.lines)
 
     @property
     def accepted(self) -> DataFrame:
         """Typed orders, one per order number."""
         return self.winners.select(*SALES_COLUMNS)
 
-    def _winner_ids(self) -> DataFrame:
-        return self.winners.select("file_name", "line_no", F.lit(True).alias("_win"))
-
     @property
     def quarantine(self) -> DataFrame:
-        """Every data line that is not the winning line of an accepted order."""
-        rejected = self.parsed.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "line", "reason"
-        )
-        valid = self.flagged.join(self._winner_ids(), ["file_name", "line_no"], "left")
-        later = valid.select(
-            "file_name",
-            "line_no",
-            "line",
-            F.when(F.col("_in_table"), "existing_key")
-            .when(F.col("_win").isNull(), "superseded")
-            .alias("reason"),
-        ).where(F.col("reason").isNotNull())
-        return rejected.unionByName(later)
+        """Every rejected data line with the first rule it breaks."""
+        return quarantined(self.lines, self.winners)
 
     @property
     def file_summary(self) -> DataFrame:
@@ -296,6 +267,17 @@ def append_sales_batch(landing: DataFrame, sales: DataFrame) -> DataFrame:
     return sales.select(*SALES_COLUMNS).unionByName(load_sales_files(landing, sales))
 
 
+def write_load(landing: DataFrame, sales: DataFrame, folder: str, merged: bool = False) -> None:
+    """Write a load's ``orders`` and ``quarantine`` as Parquet under a new ``folder``.
+
+    With ``merged``, ``orders`` also holds the order table's own rows.
+    """
+    load = LandingLoad(landing, sales)
+    orders = sales.select(*SALES_COLUMNS).unionByName(load.accepted) if merged else load.accepted
+    orders.write.parquet(f"{folder}/orders")
+    load.quarantine.write.parquet(f"{folder}/quarantine")
+
+
 def sales_constraint_violations(landing: DataFrame, sales: DataFrame) -> DataFrame:
     """Breaches of the declared order-table constraints among delivered lines.
 

@@ -29,6 +29,7 @@ from ledgerlens.plans.sales_reports import (
     rounded_mean_sql,
     wholesale_monthly_cells,
 )
+from ledgerlens.session import checkpointed
 
 SERIES = ["warehouse", "product_line"]
 
@@ -128,6 +129,7 @@ def volume_vs_revenue(sales: DataFrame) -> DataFrame:
         net_revenue().alias("net_revenue"),
         exact_mean("unit_price").alias("average_price"),
     )
+    per_line = checkpointed(per_line)  # one row per product line, ranked twice
     ranked = global_rank(per_line, "total_quantity", True, "quantity_rank")
     return global_rank(ranked, "net_revenue", True, "revenue_rank")
 
@@ -223,9 +225,17 @@ def net_revenue_fee_rate(sales: DataFrame) -> DataFrame:
 
 
 def warehouse_revenue_normalized(sales: DataFrame) -> DataFrame:
-    """Net revenue per warehouse after folding case and surrounding blanks."""
-    return sales.groupBy(normalized_text("warehouse").alias("warehouse")).agg(
-        F.count(F.lit(1)).alias("n_orders"), net_revenue().alias("net_revenue")
+    """Net revenue per warehouse after folding case and surrounding blanks.
+
+    Orders are added up per stored spelling first, so names are folded once a
+    spelling and not once an order.
+    """
+    spellings = sales.groupBy("warehouse").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total").alias("_t"), F.sum("payment_fee").alias("_f")
+    )
+    net = (F.sum("_t") - F.sum("_f")).cast("decimal(17,2)")
+    return spellings.groupBy(normalized_text("warehouse").alias("warehouse")).agg(
+        F.sum("n").cast("bigint").alias("n_orders"), net.alias("net_revenue")
     )
 
 

@@ -13,6 +13,7 @@ from ledgerlens.operators.quantiles import (
     approx_percentiles_by_group,
     exact_percentiles_by_group,
 )
+from ledgerlens.operators.ranking import small_lookup
 from ledgerlens.sources.schemas import SALES_CATEGORY_COLUMNS, SALES_COLUMNS
 
 
@@ -45,10 +46,10 @@ def usual_fees(sales: DataFrame) -> DataFrame:
 def payment_fee_anomalies(sales: DataFrame) -> DataFrame:
     """Orders whose fee differs from the usual fee of their payment method.
 
-    The usual-fee table has one row per payment method; it is joined as an
-    ordinary equi-join so adaptive execution broadcasts it when small.
+    The usual-fee table has one row per payment method, so orders are looked
+    up in it where they are instead of being shuffled by payment method.
     """
-    usual = usual_fees(sales)
+    usual = small_lookup(usual_fees(sales))
     rows = sales.where(F.col("payment").isNotNull() & F.col("payment_fee").isNotNull()).select(
         "order_number", "payment", "payment_fee"
     )

@@ -250,21 +250,6 @@ def rounded_mean_sql(col: str, scale_digits: int = 2, out: str = "DECIMAL(10,2)"
     )
 
 
-QUANTITY_EXTREMES_SQL = f"""
-WITH q AS (
-  SELECT warehouse, product_line,
-         {rounded_mean_sql('unit_price')} AS average_price,
-         CAST(SUM(quantity) AS BIGINT) AS total_quantity_ordered
-  FROM part_sales GROUP BY warehouse, product_line),
-r AS (
-  SELECT *, RANK() OVER (PARTITION BY warehouse ORDER BY total_quantity_ordered DESC NULLS FIRST) AS highest_ranking,
-            RANK() OVER (PARTITION BY warehouse ORDER BY total_quantity_ordered ASC NULLS LAST) AS lowest_ranking
-  FROM q)
-SELECT warehouse, product_line, average_price, total_quantity_ordered, highest_ranking
-FROM r WHERE highest_ranking = 1 OR lowest_ranking = 1
-ORDER BY warehouse ASC NULLS LAST, total_quantity_ordered DESC NULLS FIRST
-"""
-
 MOST_ORDERED_PRODUCT_LINE_SQL = """
 SELECT product_line, CAST(SUM(quantity) AS BIGINT) AS total_ordered
 FROM part_sales GROUP BY product_line
@@ -272,17 +257,6 @@ ORDER BY total_ordered DESC NULLS FIRST, product_line ASC NULLS LAST
 LIMIT 1
 """
 
-CLIENT_DISTRIBUTION_SQL = """
-SELECT warehouse, client_type, COUNT(client_type) AS number_of_orders
-FROM part_sales GROUP BY client_type, warehouse
-ORDER BY warehouse ASC NULLS LAST
-"""
-
-PAYMENT_MIX_SQL = """
-SELECT client_type, payment, payment_fee, COUNT(payment) AS number_of_orders
-FROM part_sales GROUP BY client_type, payment, payment_fee
-ORDER BY client_type ASC NULLS LAST
-"""
 
 MONTHLY_REVENUE_TREND_SQL = f"""
 WITH m AS (

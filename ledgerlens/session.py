@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime re-planning,
 # partition coalescing and skew-join splitting), UTC time, and no UI server.
@@ -60,6 +60,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and read from the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 OUTPUT_DIR_CONF = "spark.ledgerlens.output.dir"
 
 

@@ -30,22 +30,31 @@ def _dense(rows):
     return lambda v: 1 if v is None else pos[v] + (1 if has_null else 0)
 
 
-@pytest.mark.parametrize("ranges", [None, 5])
-def test_dense_rank_all_single_and_ranged(values, ranges):
+def test_dense_rank_all(values):
     rows, df = values
     expect = _dense(rows)
-    if ranges is None:
-        ranked = rk.dense_rank_all(df, "v", name="r")
-    else:
-        ranked = rk.dense_rank_all(df, "v", name="r", ranges=ranges)
-    got = ranked.collect()
+    got = rk.dense_rank_all(df, "v", name="r").collect()
     assert len(got) == len(rows)
     assert all(r.r == expect(r.v) for r in got)
 
 
-def test_global_rank_gapped_in_ranges(values):
+def test_positions_over_thousands_of_ranges(spark):
+    df = spark.range(20_000).selectExpr("(id * 7919) % 20000 AS v", "id % 3 AS w")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = rk.value_positions(df, "v", "w", descending=False).toPandas().sort_values("v")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert (got["position"].to_numpy() == np.arange(1, 20_001)).all()
+    assert (got["cum_weight"].to_numpy() == got["w"].cumsum().to_numpy()).all()
+
+
+def test_global_rank_gapped(values):
     rows, df = values
-    ranked = rk.global_rank(df, "v", True, "r", single_partition_limit=10).collect()
+    ranked = rk.global_rank(df, "v", True, "r").collect()
     assert len(ranked) == len(rows)
     n_null = sum(1 for v, _ in rows if v is None)
     for r in ranked:
