@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.llm.tables import saved
+
 # Families of closely related languages by ISO 639-1 code; others stand alone.
 FAMILIES = {
     "germanic": "af da de en fy is lb nb nl nn no sv yi",
@@ -125,11 +127,16 @@ def training_sample(docs: DataFrame, usable: Column, training_texts: int = TRAIN
     """``text`` and ``lang`` of at most ``training_texts`` rows, as many for each language.
 
     Rows are picked by a hash of their id; a language short of rows gives all.
+    A first cut by hash keeps about twice the rows wanted of each language, so
+    ordering them takes no more work when a language has most of the rows.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0))
-    languages = max(1, labelled.select("lang").distinct().count())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    picked = labelled.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= max(1, training_texts // languages))
+    sizes = saved(labelled.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(training_texts))
+    wanted = max(1, training_texts // max(1, sizes.count()))
+    spot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    near = spot * F.col("size") < 2 * wanted + 50
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(spot, "doc_id"))
+    picked = labelled.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(near).withColumn("place", place).where(F.col("place") <= wanted)
     return labelled.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi").select("text", "lang").limit(training_texts)
 
 
