@@ -98,9 +98,14 @@ def band_label(
     return expr.otherwise(fallback) if expr is not None else F.lit(fallback)
 
 
+def trimmed_text(col: str) -> Column:
+    """Text with surrounding white space removed."""
+    return F.regexp_replace(F.col(col), r"^\s+|\s+$", "")
+
+
 def folded_text(col: str) -> Column:
     """Text with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
+    return F.lower(trimmed_text(col))
 
 
 def normalized_text(col: str) -> Column:

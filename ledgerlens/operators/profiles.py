@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.measures import folded_text
+from ledgerlens.functions.measures import folded_text, trimmed_text
 
 
 def _quote(name: str) -> str:
@@ -121,24 +121,46 @@ def column_profile(df: DataFrame) -> DataFrame:
     return out
 
 
-def text_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Spellings that share a normalized form with at least one other spelling.
-
-    Normalized means surrounding white space removed and letters lower-cased.
-    Counting spellings per column is one partial aggregation; the comparison of
-    spellings runs on those counts, one window per normalized form.
-    """
+def spelling_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows per column and stored spelling, with the spelling's normalized form."""
     tagged = ", ".join(f"{_sql_str(c)}, {_quote(c)}" for c in columns)
-    spellings = (
+    return (
         df.selectExpr(f"stack({len(columns)}, {tagged}) AS (column_name, spelling)")
         .where(F.col("spelling").isNotNull())
         .groupBy("column_name", "spelling")
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .withColumn("normalized", folded_text("spelling"))
     )
+
+
+def respellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Stored spellings that differ from their column's standard one, and that one.
+
+    Spellings that share a normalized form take the most frequent of them,
+    surrounding white space removed; on a tie, the first in code point order.
+    The standard of a blank spelling is NULL.
+    """
+    trimmed = spelling_counts(df, columns).withColumn("trimmed", trimmed_text("spelling"))
+    same = Window.partitionBy("column_name", "normalized", "trimmed")
+    first = Window.partitionBy("column_name", "normalized").orderBy(F.desc("n_trimmed"), "trimmed")
+    standard = F.when(F.col("normalized") != "", F.first("trimmed").over(first))
+    return (
+        trimmed.withColumn("n_trimmed", F.sum("n_rows").over(same))
+        .select("column_name", "spelling", standard.alias("standard"))
+        .where(~F.col("standard").eqNullSafe(F.col("spelling")))
+    )
+
+
+def text_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Spellings that share a normalized form with at least one other spelling.
+
+    Normalized means surrounding white space removed and letters lower-cased.
+    Counting spellings per column is one partial aggregation; the comparison of
+    spellings runs on those counts, one window per normalized form.
+    """
     w = Window.partitionBy("column_name", "normalized")
     return (
-        spellings.withColumn("_k", F.count(F.lit(1)).over(w))
+        spelling_counts(df, columns).withColumn("_k", F.count(F.lit(1)).over(w))
         .where(F.col("_k") >= 2)
         .select("column_name", "spelling", "normalized", "n_rows")
     )

@@ -133,6 +133,10 @@ def warehouse_revenue_normalized(spark: SparkSession, data_dir: str) -> DataFram
     return sa.warehouse_revenue_normalized(read_sales(spark, data_dir))
 
 
+def seasonal_revenue_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sa.seasonal_revenue_index(read_sales(spark, data_dir))
+
+
 def warehouse_product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.warehouse_product_scorecard(read_sales(spark, data_dir))
 
@@ -268,6 +272,28 @@ def append_sales_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_load(spark, data_dir, "orders", merged=True)
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it from there."""
+    folder = output_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def sales_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each delivered order; returns the history."""
+    return _written(ld.sales_order_history(read_landing(spark, data_dir), read_sales(spark, data_dir)), "order_history")
+
+
+def sales_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the merged order table, its reports and the quarantine; returns the months that changed."""
+    return rr.sales_refresh_run(read_landing(spark, data_dir), read_sales(spark, data_dir), output_dir(spark, "sales_refresh"))
+
+
+def standardize_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the order table with one spelling per category value; returns the table."""
+    return _written(sq.standardize_sales_table(read_sales(spark, data_dir)), "standard_sales")
+
+
 def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.landing_file_summary(read_landing(spark, data_dir), read_sales(spark, data_dir))
 

@@ -20,7 +20,7 @@ skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.csv_fields import (
@@ -267,6 +267,28 @@ def append_sales_batch(landing: DataFrame, sales: DataFrame) -> DataFrame:
     return sales.select(*SALES_COLUMNS).unionByName(load_sales_files(landing, sales))
 
 
+def sales_order_history(landing: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every version of each delivered order, with the time it was valid.
+
+    An order's valid lines follow each other by arrival, file name and line
+    number. A line starts a version unless it repeats all values of the line
+    before it; the version lasts until the next one starts (``valid_to`` is
+    NULL for the last). Order numbers are keys, so one order's lines are few;
+    the window sorts and spills if they are not.
+    """
+    in_order = Window.partitionBy("order_number").orderBy("landed_at", "file_name", "line_no")
+    values = F.struct(*[c for c in SALES_COLUMNS if c != "order_number"])
+    valid = checked_lines(landing, sales).where(F.col("reason").isNull()).withColumn("_values", values)
+    starts = valid.withColumn("_before", F.lag("_values").over(in_order)).where(~F.col("_before").eqNullSafe(F.col("_values")))
+    return starts.select(
+        "order_number",
+        F.row_number().over(in_order).cast("bigint").alias("version_no"),
+        *[c for c in SALES_COLUMNS if c != "order_number"],
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(in_order).alias("valid_to"),
+    )
+
+
 def write_load(landing: DataFrame, sales: DataFrame, folder: str, merged: bool = False) -> None:
     """Write a load's ``orders`` and ``quarantine`` as Parquet under a new ``folder``.
 

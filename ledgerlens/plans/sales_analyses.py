@@ -239,6 +239,30 @@ def warehouse_revenue_normalized(sales: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_revenue_index(sales: DataFrame) -> DataFrame:
+    """How each product line sells in each month of the year, against its own average.
+
+    Every product line has a revenue for every calendar month of the table: 0
+    where it has no dated rows, and none where its revenue is NULL. A month
+    number's mean is divided by the plain mean over the product line's month
+    numbers, so a line's indexes average 1; NULL when that mean is 0.
+    """
+    dated = sales.where(F.col("date").isNotNull())
+    sold = dated.groupBy("product_line", month_start().alias("month_start")).agg(net_revenue().alias("net_revenue"))
+    unsold = missing_months(dated, ["product_line"]).withColumn("net_revenue", F.lit(0).cast("decimal(17,2)"))
+    by_month = (
+        sold.unionByName(unsold)
+        .where(F.col("net_revenue").isNotNull())
+        .groupBy("product_line", F.month("month_start").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n_years"),
+            (F.sum("net_revenue").cast("double") / F.count(F.lit(1))).alias("avg_net_revenue"),
+        )
+    )
+    typical = F.avg("avg_net_revenue").over(Window.partitionBy("product_line"))
+    return by_month.withColumn("seasonal_index", F.try_divide(F.col("avg_net_revenue"), typical))
+
+
 def warehouse_product_scorecard(sales: DataFrame) -> DataFrame:
     """Orders, units, revenue, share of the warehouse's revenue and rank per cell.
 
@@ -458,3 +482,20 @@ SELECT c.warehouse, c.product_line, n_orders, total_quantity, net_revenue,
        RANK() OVER (PARTITION BY c.warehouse ORDER BY net_revenue DESC NULLS FIRST) AS revenue_rank
 FROM c JOIN w ON c.warehouse IS NOT DISTINCT FROM w.warehouse
 """
+
+SEASONAL_REVENUE_INDEX_SQL = """
+WITH sold AS (
+  SELECT product_line, date_trunc('month', date) AS m, SUM(total) - SUM(payment_fee) AS net
+  FROM part_sales WHERE date IS NOT NULL GROUP BY ALL),
+calendar AS (
+  SELECT unnest(generate_series((SELECT min(m) FROM sold)::TIMESTAMP, (SELECT max(m) FROM sold)::TIMESTAMP, INTERVAL 1 MONTH)) AS m),
+filled AS (
+  SELECT p.product_line, c.m, CASE WHEN s.m IS NULL THEN 0 ELSE s.net END AS net
+  FROM (SELECT DISTINCT product_line FROM sold) p CROSS JOIN calendar c
+  LEFT JOIN sold s ON s.product_line IS NOT DISTINCT FROM p.product_line AND s.m = c.m),
+by_month AS (
+  SELECT product_line, CAST(month(m) AS INT) AS month, COUNT(*) AS n_years, CAST(SUM(net) AS DOUBLE) / COUNT(*) AS avg_net_revenue
+  FROM filled WHERE net IS NOT NULL GROUP BY ALL)
+SELECT *, avg_net_revenue / NULLIF(AVG(avg_net_revenue) OVER (PARTITION BY product_line), 0) AS seasonal_index
+FROM by_month
+"""

@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.profiles import column_profile, text_variants
+from ledgerlens.operators.profiles import column_profile, respellings, text_variants
 from ledgerlens.operators.quantiles import (
     approx_percentiles_by_group,
     exact_percentiles_by_group,
 )
 from ledgerlens.operators.ranking import small_lookup
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.schemas import SALES_CATEGORY_COLUMNS, SALES_COLUMNS
 
 
@@ -27,6 +28,21 @@ def text_variant_report(sales: DataFrame) -> DataFrame:
     return text_variants(sales, SALES_CATEGORY_COLUMNS)
 
 
+def standardize_sales_table(sales: DataFrame) -> DataFrame:
+    """The order table with one spelling of each warehouse, client type, product line and payment.
+
+    Only the few spellings that change are looked up, so orders keep their
+    place unless a column has very many of them.
+    """
+    changes = checkpointed(respellings(sales, SALES_CATEGORY_COLUMNS))
+    for c in SALES_CATEGORY_COLUMNS:
+        own = changes.where(F.col("column_name") == c)
+        own = small_lookup(own.select(F.col("spelling").alias(c), F.col("standard").alias("_standard"), F.lit(True).alias("_changed")))
+        spelling = F.when(F.col("_changed"), F.col("_standard")).otherwise(F.col(c))
+        sales = sales.join(own, c, "left").withColumn(c, spelling).drop("_standard", "_changed")
+    return sales.select(*SALES_COLUMNS)
+
+
 def usual_fees(sales: DataFrame) -> DataFrame:
     """Most frequent fee per payment method; the smallest fee on a tie.
 

@@ -8,11 +8,14 @@ predicate pushdown apply to every report built on them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.csv_fields import raw_fields, unquote, well_formed
 from ledgerlens.sources.schemas import (
     LANDING_SCHEMA,
     SALES_SCHEMA,
+    STUDENT_COLUMNS,
     STUDENT_SCHEMA,
 )
 
@@ -87,3 +90,39 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+
+
+# A CSV record with its line end: line feeds inside quotes don't end it. What
+# follows an unclosed quote is one record, whose fields then don't fit.
+CSV_RECORD = r'([^"\n]*+(?:"[^"]*+"[^"\n]*+)*+\n|[\s\S]++)'
+
+
+def read_students_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read student CSV files in the reports' export dialect under the declared schema.
+
+    Each file starts with a header. The bare word NULL is NULL; quoted text is
+    kept exactly, "NULL", empty text and line breaks included. Reading fails on
+    a header with other names or another order, on a record with another number
+    of fields, and on a number that doesn't fit its column. A task reads a whole
+    file, since quoted line breaks keep it from being split; deliver large
+    tables as several files.
+    """
+    records = spark.read.text(path, wholetext=True).select(
+        F.posexplode(F.regexp_extract_all("value", F.lit(CSV_RECORD), F.lit(1))).alias("_at", "_record")
+    )
+    lines = records.select("_at", raw_fields(F.regexp_replace("_record", r"\r?\n\z", "")).alias("_raw"))
+    names = F.lower(F.concat_ws(",", F.transform("_raw", unquote)))
+    fits = (F.size("_raw") == len(STUDENT_COLUMNS)) & well_formed(F.col("_raw"))
+    fits = fits & ((F.col("_at") > 0) | (names == ",".join(STUDENT_COLUMNS)))
+    problem = F.concat(F.lit("header or number of fields doesn't fit in record "), (F.col("_at") + 1).cast("string"))
+    lines = lines.where(F.when(fits, F.col("_at") > 0).otherwise(F.raise_error(problem)))
+    columns = []
+    for i, declared in enumerate(STUDENT_SCHEMA.fields):
+        raw = F.get("_raw", F.lit(i))
+        if isinstance(declared.dataType, T.StringType):
+            value = unquote(raw)
+        else:
+            number = raw.try_cast(declared.dataType)
+            value = F.when(number.isNotNull(), number).otherwise(F.raise_error(F.concat(F.lit(f"{declared.name} can't be "), raw)))
+        columns.append(F.when(raw != "NULL", value).alias(declared.name))
+    return lines.select(*columns)
