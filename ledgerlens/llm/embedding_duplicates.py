@@ -84,12 +84,12 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95, blocks: int =
     links, itself included) and ``kept`` (it is that id), one row per row of
     ``vectors``. Vectors that are null, empty or zero, or hold null or
     non-finite components, are linked with nothing; vectors of different
-    lengths neither. Other columns are ignored.
+    lengths neither, nor are rows without an id. Other columns are ignored.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    rows = saved(rows.withColumn("v", F.when(finite, F.transform("v", lambda x: x + 0.0))))
+    rows = saved(rows.withColumn("v", F.when(finite & F.col("vec_id").isNotNull(), F.transform("v", lambda x: x + 0.0))))
     # Equal vectors count once from here on.
     classes = saved(rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("rep"), F.count("*").alias("n")))
     found = [_links(classes.where(F.size("v") == dims), dims, cosine, blocks) for (dims,) in classes.select(F.size("v")).distinct().collect()]
@@ -102,7 +102,7 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95, blocks: int =
     ends = classes.join(counts, "rep", "left").join(components, "rep", "left")
     ends = ends.select("v", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("joined", "rep").alias("component_id"))
     component = F.coalesce("component_id", "vec_id")
-    return rows.join(ends, "v", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    return rows.join(ends, "v", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
 
 
 def _links(classes: DataFrame, dims: int, cosine: float, blocks: int) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,7 +112,9 @@ def _merge(flush_at: int | None):
                     withdrawn.add(digest)
                 elif entry := index.find(digest):
                     kept, n = entry[2]
-                    entry[2] = (max(kept, keep_id), n + n_docs)
+                    if kept is None or (keep_id is not None and keep_id > kept):
+                        kept = keep_id
+                    entry[2] = (kept, n + n_docs)
                 else:
                     index.insert(digest, (keep_id, n_docs))
             if flush_at and index.size >= flush_at:
@@ -130,9 +132,14 @@ def _combined(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.repartition(tasks, "digest").mapInArrow(_merge(None), INDEX_SCHEMA)
 
 
+def text_digest(text: Column) -> Column:
+    """The 32-byte SHA-256 of a text; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and the 32-byte SHA-256 ``digest`` of each text; null counts as empty."""
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)).alias("digest"))
+    """``doc_id`` and ``digest`` of each text."""
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_digest(F.col(text_col)).alias("digest"))
 
 
 def index_digests(digests: DataFrame) -> DataFrame:
@@ -165,15 +172,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns ``doc_id``, ``keep_id`` (the group's largest id), ``group_size``,
     ``kept`` and ``text_sha256``, one row per row of ``docs``. Null and empty
-    texts are one group; other columns are ignored.
+    texts are one group; other columns are ignored. A null id counts as lower
+    than any other; rows that repeat both id and text are kept or not together.
     """
     digests = saved(text_digests(docs, id_col, text_col))
     return digests.join(index_digests(digests), "digest").select(
-        "doc_id", "keep_id", F.col("n_docs").alias("group_size"), (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
+        "doc_id", "keep_id", F.col("n_docs").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )
 
 
 def without_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each distinct text, the one with the largest id."""
+    """``docs`` with one document of each distinct text, the one with the largest id.
+
+    Of rows that repeat both id and text, any one stays.
+    """
     index = index_digests(saved(text_digests(docs, id_col, text_col)))
-    return docs.join(index.select(F.col("keep_id").alias(id_col)), id_col, "left_semi").select(*docs.columns)
+    # A struct is one key, and equal with a null inside, so that the join's partitions serve the last step too.
+    own = docs.withColumn("__document", F.struct(F.col(id_col).cast("long").alias("keep_id"), text_digest(F.col(text_col)).alias("digest")))
+    kept = index.select(F.struct("keep_id", "digest").alias("__document"))
+    return own.join(kept, "__document", "left_semi").dropDuplicates(["__document"]).select(*docs.columns)

@@ -190,10 +190,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     their sets of ``words``-word shingles. Returns ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id reachable, itself included) and ``kept``
     (it is that id), one row per row of ``docs``. A text without words, or
-    null, has an empty set and is linked with nothing. Other columns are ignored.
+    null, has an empty set and is linked with nothing; neither is a row without
+    an id. Rows that share an id count as one document. Other columns are ignored.
     """
     signatures = saved(text_signatures(docs, words, id_col, text_col))
-    some = signatures.where("n_shingles > 0")
+    linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    some = signatures.where(linkable)
     # Texts with the same set count once from here on.
     classes = saved(some.groupBy("set_digest").agg(F.min_by(F.struct("doc_id", "marks", "bands"), "doc_id").alias("first")).select("set_digest", "first.*"))
     keys = classes.select("doc_id", F.explode("bands").alias("band"))
@@ -205,11 +207,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     joined = connected_components(links).withColumnsRenamed({"node": "doc_id", "component": "joined_id"})
     ends = classes.join(joined, "doc_id", "left").select("set_digest", F.coalesce("joined_id", "doc_id").alias("component_id"))
     found = signatures.join(ends, "set_digest", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
+    component = F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id"))
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest id."""
-    kept = near_duplicates(docs, words, percent, id_col, text_col).where("kept").select(F.col("doc_id").alias("__kept_id"))
-    return docs.join(kept, docs[id_col] == F.col("__kept_id"), "left_semi")
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Rows without an id all stay; rows that share an id stay if one of them does.
+    """
+    found = near_duplicates(docs, words, percent, id_col, text_col)
+    dropped = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept").select(F.col("doc_id").alias("__dropped_id"))
+    return docs.join(dropped, docs[id_col] == F.col("__dropped_id"), "left_anti")

@@ -108,13 +108,15 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix itself: each document as often as the mix takes it.
 
     Texts are never cut: the document at a source's cut is taken whole when at
     least half of it is within the budget. Keeps the columns of ``docs``.
-    Documents without words add nothing to a mix and are left out.
+    Documents without words add nothing to a mix and are left out. Rows that
+    repeat id, source and text are taken equally often.
     """
-    taken = mix_sources(docs, id_col=id_col, **options).where("taken > 0")
-    copies = taken.select(F.col("doc_id").alias("__mixed_id"), F.explode(F.expr("array_repeat(0, cast(round(taken / size) as int))")).alias("__copy"))
-    return docs.join(copies, docs[id_col] == F.col("__mixed_id")).select(*[docs[c] for c in docs.columns])
+    rows = docs.withColumn("__row", F.xxhash64(id_col, source_col, text_col))
+    taken = mix_sources(rows, id_col="__row", text_col=text_col, source_col=source_col, **options).where("taken > 0")
+    times = taken.groupBy(F.col("doc_id").alias("__row")).agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("__times"))
+    return rows.join(times.where("__times > 0"), "__row").withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("__times")))).select(*docs.columns)
