@@ -116,17 +116,21 @@ def _links(classes: DataFrame, dims: int, cosine: float, blocks: int) -> DataFra
     ranges = max(1, units.count() // VECTORS_PER_RANGE)
     cuts = units.approxQuantile("at", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
     edges = np.array([-np.inf, *sorted(set(cuts)), np.inf])
-    # The ranges that each range may have links into, itself and later ones.
+    # Ranges lie in order, so those that one may have links into are a run of them.
     reach = np.sqrt(2 - 2 * cosine) + 1e-9
-    partners = [[j for j in range(len(edges) - 1) if edges[max(i, j)] - edges[min(i, j) + 1] <= reach] for i in range(len(edges) - 1)]
-    home = F.lit(0)
-    for cut in edges[1:-1]:
-        home = home + (F.col("at") >= float(cut)).cast("int")
-    table = units.sparkSession.createDataFrame([(i, own) for i, own in enumerate(partners)], "home int, others array<int>")
+    first = np.searchsorted(edges[1:], edges[:-1] - reach)
+    last = np.searchsorted(edges[:-1], edges[1:] + reach, "right") - 1
+
+    def find_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            home = np.searchsorted(edges[1:-1], batch.column("at").to_numpy(), "right")
+            places = [pa.array(x.astype(np.int32)) for x in (home, first[home], last[home])]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("rep", "n", "v")), *places], placed.names)
+
+    placed = T.StructType([*(units.schema[name] for name in ("rep", "n", "v")), *(T.StructField(name, T.IntegerType()) for name in ("home", "first", "last"))])
     pairs = (
-        units.withColumn("home", home)
-        .join(F.broadcast(table), "home")
-        .select("rep", "n", "v", "home", F.explode("others").alias("other"))
+        units.mapInArrow(find_ranges, placed)
+        .select("rep", "n", "v", "home", F.explode(F.sequence("first", "last")).alias("other"))
         .select("rep", "n", "v", "home", F.least("home", "other").alias("one"), F.greatest("home", "other").alias("two"))
     )
 
