@@ -23,10 +23,9 @@ from pyspark.sql import types as T
 from ledgerlens.llm.tables import connected_components, saved, shuffle_partitions
 
 MANTISSA_BITS = 10
-# 30 bands of 6 registers miss one pair in a million at a similarity of 0.85,
-# and one in 60,000 at 0.8.
-BANDS, ROWS = 30, 6
-REGISTERS = BANDS * ROWS
+REGISTERS = 180
+# Share of pairs right at the threshold that may agree on no band.
+MISSED = 1e-6
 # Pairs are confirmed when their estimate is less than this many standard errors below the threshold.
 DOUBT = 5.0
 # Texts of small clusters that one group of comparisons holds, at least.
@@ -34,7 +33,7 @@ BLOCK = 250
 
 _odd = np.random.default_rng(11)
 FACTORS = _odd.integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
-BAND_FACTORS = _odd.integers(0, 2**63, ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+BAND_FACTORS = _odd.integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -43,6 +42,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def band_rows(percent: int) -> int:
+    """Registers in a band: as many as miss at most ``MISSED`` of the pairs at the threshold.
+
+    That is 6 (30 bands) at 85% and 5 (36 bands) at 80%.
+    """
+    fitting = [rows for rows in range(1, REGISTERS + 1) if REGISTERS % rows == 0 and (1 - (percent / 100) ** rows) ** (REGISTERS // rows) <= MISSED]
+    return max(fitting, default=1)
+
+
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a whole text's word shingles.
 
@@ -121,9 +129,11 @@ SIGNATURE = T.StructType([
 ])
 
 
-def text_signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
+def text_signatures(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Per document: size and digest of its shingle set, its registers and its bands' keys."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    size = band_rows(percent)
+    numbers = np.arange(REGISTERS // size, dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +141,7 @@ def text_signatures(docs: DataFrame, words: int, id_col: str, text_col: str) ->
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), words)
                 marks = registers(shingles)
-                bands = (mixed(marks.reshape(BANDS, ROWS).astype(np.uint64) * BAND_FACTORS).sum(1, np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                bands = (mixed(marks.reshape(-1, size).astype(np.uint64) * BAND_FACTORS[:size]).sum(1, np.uint64) + numbers).view(np.int64)
                 for column, value in zip(out, (len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), marks.tobytes(), bands), strict=True):
                     column.append(value)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, kind) for x, kind in zip(out, (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())), strict=True))], SIGNATURE.names)
@@ -193,7 +203,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     null, has an empty set and is linked with nothing; neither is a row without
     an id. Rows that share an id count as one document. Other columns are ignored.
     """
-    signatures = saved(text_signatures(docs, words, id_col, text_col))
+    signatures = saved(text_signatures(docs, words, percent, id_col, text_col))
     linkable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     some = signatures.where(linkable)
     # Texts with the same set count once from here on.
