@@ -68,6 +68,11 @@ def covering_forms(toxic: list[list[str]], clean: list[list[str]], times: int =
     return chosen
 
 
+def lower_words(text: str) -> list[str]:
+    """Tokens of a text in lower case, split before: a lower-cased capital dotted I would split its word."""
+    return [word.lower() for word in TOKEN.findall(text)]
+
+
 def word_features(words: list[str]) -> np.ndarray:
     """Buckets of features, a row for each word.
 
@@ -140,7 +145,7 @@ class ToxicityModel:
 
     def marginals(self, texts: list[str | None]) -> list[np.ndarray]:
         """Toxic probability of each token of each whole text."""
-        rows = self.emissions([TOKEN.findall(text.lower()) if text else [] for text in texts])
+        rows = self.emissions([lower_words(text or "") for text in texts])
         found: list[np.ndarray] = [np.empty(0)] * len(rows)
         group: list[int] = []
         by_length = sorted((i for i, row in enumerate(rows) if len(row)), key=lambda i: len(rows[i]))
@@ -174,7 +179,7 @@ def fit_toxicity(texts: list[str], toxic: list[bool], toxic_share: float | None
     from, if the sample has another.
     """
     model = ToxicityModel()
-    tokens = [TOKEN.findall(text.lower()) for text in texts]
+    tokens = [lower_words(text) for text in texts]
     if not any(toxic) or all(toxic):
         return model
     forms = covering_forms([w for w, y in zip(tokens, toxic, strict=True) if y], [w for w, y in zip(tokens, toxic, strict=True) if not y])
@@ -244,7 +249,7 @@ def _spans(text: str, marginals: np.ndarray) -> list[dict[str, int]]:
     """Character offsets of runs of tokens that are likelier toxic than not."""
     spans: list[dict[str, int]] = []
     before = False
-    for match, p in zip(TOKEN.finditer(text), marginals, strict=False):
+    for match, p in zip(TOKEN.finditer(text), marginals, strict=True):
         if p > 0.5 and before:
             spans[-1]["end"] = match.end()
         elif p > 0.5:
