@@ -1,8 +1,8 @@
 """The corpus operators applied to a folder of tables.
 
 Each function takes the session and the folder that holds ``documents``,
-``labels``, ``pages`` and ``embeddings`` as Parquet, and returns one row per row
-of its table.
+``labels``, ``pages``, ``embeddings``, ``benchmark`` and ``conversations`` as
+Parquet. Most return one row per row of their table.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
+    conversation_trie,
     embedding_duplicates,
     exact_duplicates,
     language_id,
+    lexical_search,
     near_duplicates,
     page_text,
     piece_tables,
+    repeated_passages,
     source_mixing,
     token_counts,
     toxicity,
@@ -102,3 +105,19 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without passages of 100 bytes that occur earlier."""
+    cut = repeated_passages.without_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of beginnings that rebuilt conversations share."""
+    return conversation_trie.conversation_tree(read_table(spark, data_dir, "conversations"))
