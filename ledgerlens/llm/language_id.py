@@ -37,7 +37,11 @@ BUCKET_BITS = 13
 BLOCK_BYTES = 1 << 20
 # Sigmoid slope that turns a margin of 1 into a confidence of 0.95.
 SLOPE = 3.0
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; number signs such as ``½`` and ``②`` are none."""
+    return any(map(str.isalpha, text))
 
 
 def trigram_counts(text: str) -> np.ndarray:
@@ -82,7 +86,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and confidence; ``und`` and 0 without a letter or a training text."""
-        if not text or not self.members or not LETTER.search(text):
+        if not text or not self.members or not has_letter(text):
             return UNKNOWN, 0.0
         x = self.features(text)
         sure = {family: _sigmoid(x @ w[:-1] + w[-1]) for family, w in self.families.items()} or {next(iter(self.members)): 1.0}
@@ -104,7 +108,7 @@ def _sigmoid(margin: float) -> float:
 
 def fit_languages(texts: list[str], languages: list[str]) -> LanguageModel:
     """Fit the two levels of classifiers; texts without letters are left out."""
-    known = [(text, language) for text, language in zip(texts, languages, strict=True) if text and LETTER.search(text)]
+    known = [(text, language) for text, language in zip(texts, languages, strict=True) if text and has_letter(text)]
     model = LanguageModel()
     if not known:
         return model
@@ -147,7 +151,10 @@ def identify_languages(docs: DataFrame, usable: Column | None = None, training_t
     may be learnt from (default: all with a language). Returns ``doc_id``,
     ``lang_pred`` and ``score`` (0 to 1), one row per row of ``docs``. A text
     that is null or has no letter gets ``und`` and 0, as do all when no row has
-    a language. Predictions depend on the text alone; other columns are ignored.
+    a language; an empty table gives no rows. Repeated rows are predicted each,
+    alike. Equal votes go to the language that comes first by its code, equal
+    families to the one learnt first. Predictions depend on the text alone;
+    other columns are ignored.
     """
     sample = training_sample(docs.select("doc_id", "text", "lang"), F.lit(True) if usable is None else usable, training_texts).collect()
     model = fit_languages([row.text for row in sample], [row.lang for row in sample])

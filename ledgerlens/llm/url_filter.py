@@ -102,13 +102,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     one), ``verdict`` and ``score`` (the models' log-likelihood difference per
     character), one row per row of ``pages``. The threshold lies between both
     classes' mean scores, nearer to the class that scatters less; without URLs
-    of both classes it is 0. A null URL has an empty host and path and is
-    judged as an empty text. Other columns are ignored.
+    of both classes it is 0. The models read the whole URL, query string and
+    all. A null URL has an empty host and path and is judged as an empty text.
+    Other columns are ignored.
     """
     host, path = split_url(F.col(url_col))
-    urls = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
+    urls = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"), F.col(url_col).cast("string").alias("url"))
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
-    urls = saved(urls.withColumns({"rule": rule, "ruled": ruled, "triples": character_triples(F.concat("host", "path")), "row": F.monotonically_increasing_id()}))
+    urls = saved(urls.withColumns({"rule": rule, "ruled": ruled, "triples": character_triples(F.coalesce("url", F.lit(""))), "row": F.monotonically_increasing_id()}))
     ratios = saved(triple_log_ratios(urls.where("ruled is not null").select("triples", F.col("ruled").alias("verdict"))))
     own = ["row", "page_id", "host", "path", "rule", "ruled"]
     scored = saved(urls.select(*own, F.explode("triples").alias("t")).join(F.broadcast(ratios), "t").groupBy(*own).agg(F.avg("ratio").alias("score")))
