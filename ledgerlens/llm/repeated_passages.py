@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +37,10 @@ PART = 1 << 17
 PLACES = np.uint64(2 * PART - 1)
 # Documents whose tokens give the splitters, about.
 SAMPLE_DOCS = 2000
+# Ranges that one task sorts, about; a hash deals them to the tasks.
+RANGES_PER_TASK = 4
 # Runs in one range, about, and runs whose suffixes are sorted together, at least.
-RUNS_PER_RANGE = 2_000_000
+RUNS_PER_RANGE = 500_000
 SHARED_PER_RANGE = 50_000
 SHARED_PER_SORT = 4_000
 # Rows handed on at once.
@@ -121,14 +124,15 @@ def _splitters(docs: DataFrame, length: int) -> list[int]:
     """Tokens that split the runs into ranges of about equal size, from a sample of documents."""
     shares = -(-docs.count() // SAMPLE_DOCS) or 1
     sample = saved(_runs(docs.where(F.pmod(F.xxhash64("id"), F.lit(shares)) == 0), length, np.zeros(0, np.int64)).select("token"))
-    ranges = max(shuffle_partitions(docs), sample.count() * shares // RUNS_PER_RANGE)
+    ranges = max(RANGES_PER_TASK * shuffle_partitions(docs), sample.count() * shares // RUNS_PER_RANGE)
     return sorted(sample.agg(F.percentile_approx("token", [i / ranges for i in range(1, ranges)] or [0.5], 20_000)).first()[0] or [])
 
 
 def sorted_runs(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """Runs that repeat an earlier one, and those that share only their token with others."""
     splitters = _splitters(docs, length)
-    rows = _runs(docs, length, np.array(splitters, np.int64)).repartitionById(len(splitters) + 1, F.col("bucket").cast("int"))
+    tasks = len(splitters) // RANGES_PER_TASK + 1
+    rows = _runs(docs, length, np.array(splitters, np.int64)).repartition(tasks, "bucket")
     in_order = Window.partitionBy("bucket", "token").orderBy("digest", "id", "at")
     everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_place = (F.lag("id").over(in_order) == F.col("id")) & (F.lag("at").over(in_order) == F.col("at"))
@@ -151,18 +155,28 @@ def sorted_runs(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
 
 
 def with_marks(docs: DataFrame, marks: DataFrame, *columns: str) -> DataFrame:
-    """``docs`` with the ``marks`` of each text as a list, null without any."""
+    """``docs`` with the ``marks`` of each text as a list, null without any.
+
+    Texts come compressed (``packed``), since all of them cross the network.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([pack(value.as_py() or b"") for value in batch.column("text")], pa.binary())], ["id", "packed"])
+
     lists = marks.groupBy("id").agg(F.collect_list(F.struct(*columns)).alias("marks"))
-    return docs.join(lists.hint("shuffle_hash"), "id", "left")
+    return docs.mapInArrow(run, "id long, packed binary").join(lists.hint("shuffle_hash"), "id", "left")
 
 
 def _run_texts(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """The bytes of each shared run: ``token``, ``id``, ``at``, ``n`` and ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for doc, value, marks in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("marks"), strict=True):
-                data = value.as_py() or b""
+            for doc, value, marks in zip(batch.column("id").to_pylist(), batch.column("packed"), batch.column("marks"), strict=True):
+                data = unpack(value.as_py())
                 check = checksum(data)
                 own = [m for m in marks.as_py() if m["at"] % CHECKS == check]
                 for at in range(0, len(own), ROWS):
@@ -210,7 +224,7 @@ def _whole_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield pa.Table.from_batches(pending), True
 
 
-def sorted_suffixes(texts: DataFrame, length: int) -> DataFrame:
+def sorted_suffixes(texts: DataFrame, ranges: int, length: int) -> DataFrame:
     """Stretches within the shared runs ``texts`` that also start earlier: ``id``, ``at`` and ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +253,6 @@ def sorted_suffixes(texts: DataFrame, length: int) -> DataFrame:
             columns = [pa.array(x, pa.int64()) for x in (ids[owner[both]], places[owner[both]] + within[both] * CHECKS, np.concatenate([sizes, np.ones(len(ends), np.int64)]))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([None] * len(found) + digests, pa.binary())], ["id", "at", "n", "digest"])
 
-    ranges = max(shuffle_partitions(texts), texts.count() // SHARED_PER_RANGE)
     in_order = texts.repartitionByRange(ranges, "token", "id", "at").sortWithinPartitions("token", "id", "at")
     found = saved(in_order.mapInArrow(run, "id long, at long, n long, digest binary"))
     # Across boundaries: at most one row of each range is left per stretch.
@@ -278,12 +291,14 @@ def without_repeated_passages(docs: DataFrame, length: int = 100, id_col: str =
         raise ValueError("a passage has 8 bytes at least")
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     repeated, shared = sorted_runs(texts, length)
-    within = sorted_suffixes(saved(_run_texts(texts, shared, length)), length)
+    ranges = max(shuffle_partitions(docs), shared.count() // SHARED_PER_RANGE)
+    within = sorted_suffixes(_run_texts(texts, shared, length), ranges, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for doc, value, marks in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("marks"), strict=True):
-                data = value.as_py() or b""
+            for doc, value, marks in zip(batch.column("id").to_pylist(), batch.column("packed"), batch.column("marks"), strict=True):
+                data = unpack(value.as_py())
                 check = checksum(data)
                 gone = spans([(m["at"] // CHECKS, m["n"]) for m in marks.as_py() or [] if m["at"] % CHECKS == check], length)
                 edges = [0, *(edge for span in gone for edge in span), len(data)]
