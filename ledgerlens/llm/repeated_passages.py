@@ -12,8 +12,8 @@ run's anchor is its leading token.
    A run that shares its token with different runs only may hold repeats.
 2. The suffixes of such runs are sorted by their bytes, again in ranges of
    leading tokens: eight bytes at a time, and only those that still tie go on.
-3. In both steps, a token that lies in several ranges is compared across their
-   boundaries, with one entry per range for what is equal within it.
+3. A token too frequent for one range is dealt to several. It is compared across
+   their boundaries, with one entry per range for what is equal within it.
 """
 
 from __future__ import annotations
@@ -39,9 +39,9 @@ PLACES = np.uint64(2 * PART - 1)
 SAMPLE_DOCS = 2000
 # Ranges that one task sorts, about; a hash deals them to the tasks.
 RANGES_PER_TASK = 4
-# Runs in one range, about, and runs whose suffixes are sorted together, at least.
+# Runs in one range, about; shared runs in one range, and those whose suffixes are sorted together, at least.
 RUNS_PER_RANGE = 500_000
-SHARED_PER_RANGE = 50_000
+SHARED_PER_RANGE = 20_000
 SHARED_PER_SORT = 4_000
 # Rows handed on at once.
 ROWS = 50_000
@@ -154,6 +154,13 @@ def sorted_runs(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     return everywhere.where("repeats").select("id", "at", "n"), everywhere.where("shared AND NOT repeats").select("id", "at", "n", "token")
 
 
+def dealt_tokens(shared: DataFrame) -> DataFrame:
+    """Shared runs with their ``part`` of their token: 0, or from 1 on if it has more runs than one range holds."""
+    sizes = shared.groupBy("token").agg(F.ceil(F.count("*") / SHARED_PER_RANGE).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("id"), F.col("parts")) + 1
+    return shared.join(sizes, "token", "left").select("id", "at", "n", "token", F.coalesce(part, F.lit(0)).alias("part"))
+
+
 def with_marks(docs: DataFrame, marks: DataFrame, *columns: str) -> DataFrame:
     """``docs`` with the ``marks`` of each text as a list, null without any.
 
@@ -170,7 +177,7 @@ def with_marks(docs: DataFrame, marks: DataFrame, *columns: str) -> DataFrame:
 
 
 def _run_texts(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """The bytes of each shared run: ``token``, ``id``, ``at``, ``n`` and ``text``."""
+    """The bytes of each shared run: ``token``, ``part``, ``id``, ``at``, ``n`` and ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -182,11 +189,11 @@ def _run_texts(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
                 for at in range(0, len(own), ROWS):
                     some = own[at : at + ROWS]
                     texts = [data[m["at"] // CHECKS : m["at"] // CHECKS + m["n"] + length - 1] for m in some]
-                    columns = [pa.array([m[name] for m in some], pa.int64()) for name in ("token", "at", "n")]
-                    yield pa.RecordBatch.from_arrays([columns[0], pa.array([doc] * len(some), pa.int64()), *columns[1:], pa.array(texts, pa.binary())], ["token", "id", "at", "n", "text"])
+                    columns = [pa.array([m[name] for m in some], pa.int64()) for name in ("token", "part", "at", "n")]
+                    yield pa.RecordBatch.from_arrays([pa.array([doc] * len(some), pa.int64()), *columns, pa.array(texts, pa.binary())], ["id", "token", "part", "at", "n", "text"])
 
-    marked = with_marks(docs, shared, "token", "at", "n").where("marks IS NOT NULL")
-    return marked.mapInArrow(run, "token long, id long, at long, n long, text binary")
+    marked = with_marks(docs, shared, "token", "part", "at", "n").where("marks IS NOT NULL")
+    return marked.mapInArrow(run, "id long, token long, part long, at long, n long, text binary")
 
 
 def repeated_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -209,8 +216,8 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> np.n
     return repeats
 
 
-def _whole_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
-    """Sorted rows in pieces that don't cut a token, each with whether it is the last."""
+def _whole_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in pieces that don't cut a token."""
     pending: list[pa.RecordBatch] = []
     for batch in batches:
         pending.append(batch)
@@ -218,23 +225,21 @@ def _whole_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
             table = pa.Table.from_batches(pending)
             changes = np.flatnonzero(np.diff(table.column("token").to_numpy()))
             if len(changes):
-                yield table.slice(0, changes[-1] + 1), False
+                yield table.slice(0, changes[-1] + 1)
                 pending = table.slice(changes[-1] + 1).to_batches()
     if pending:
-        yield pa.Table.from_batches(pending), True
+        yield pa.Table.from_batches(pending)
 
 
 def sorted_suffixes(texts: DataFrame, ranges: int, length: int) -> DataFrame:
     """Stretches within the shared runs ``texts`` that also start earlier: ``id``, ``at`` and ``n``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_token = None
-        for table, last in _whole_tokens(batches):
+        for table in _whole_tokens(batches):
             places, ids = table.column("at").to_numpy(), table.column("id").to_numpy()
             table = table.filter(np.concatenate([[True], (np.diff(places) != 0) | (np.diff(ids) != 0)]))
-            tokens, ids, places, counts = (table.column(name).to_numpy() for name in ("token", "id", "at", "n"))
+            parts, ids, places, counts = (table.column(name).to_numpy() for name in ("part", "id", "at", "n"))
             values = table.column("text").to_pylist()
-            first_token = tokens[0] if first_token is None else first_token
             offsets = np.cumsum([0, *map(len, values)])[:-1]
             data = np.frombuffer(b"".join(values), np.uint8)
             owner = np.repeat(np.arange(len(counts)), counts)
@@ -245,15 +250,14 @@ def sorted_suffixes(texts: DataFrame, ranges: int, length: int) -> DataFrame:
             heads = np.flatnonzero(np.concatenate([[True], (np.diff(found) != 1) | (np.diff(owner[found]) != 0)])[: len(found)])
             sizes = np.diff(np.append(heads, len(found)))
             found = found[heads]
-            # Tokens at both ends of the range may go on in the next one.
-            ends = np.flatnonzero(~repeats & np.isin(tokens[owner], [first_token, *([tokens[-1]] if last else [])]))
+            ends = np.flatnonzero(~repeats & (parts[owner] > 0))
             raw = data.tobytes() if len(ends) else b""
             digests = [xxhash.xxh3_128_digest(raw[s : s + length]) for s in starts[ends].tolist()]
             both = np.concatenate([found, ends])
             columns = [pa.array(x, pa.int64()) for x in (ids[owner[both]], places[owner[both]] + within[both] * CHECKS, np.concatenate([sizes, np.ones(len(ends), np.int64)]))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([None] * len(found) + digests, pa.binary())], ["id", "at", "n", "digest"])
 
-    in_order = texts.repartitionByRange(ranges, "token", "id", "at").sortWithinPartitions("token", "id", "at")
+    in_order = texts.repartitionByRange(ranges, "token", "part").sortWithinPartitions("token", "id", "at")
     found = saved(in_order.mapInArrow(run, "id long, at long, n long, digest binary"))
     # Across boundaries: at most one row of each range is left per stretch.
     place = F.row_number().over(Window.partitionBy("digest").orderBy("id", "at"))
@@ -292,7 +296,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 100, id_col: str =
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
     repeated, shared = sorted_runs(texts, length)
     ranges = max(shuffle_partitions(docs), shared.count() // SHARED_PER_RANGE)
-    within = sorted_suffixes(_run_texts(texts, shared, length), ranges, length)
+    within = sorted_suffixes(_run_texts(texts, dealt_tokens(shared), length), ranges, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress

@@ -60,7 +60,9 @@ def test_removal_equals_search_of_every_stretch(spark, monkeypatch, length):
     assert removal(spark, docs, length) == plain_removal(docs, length)
 
 
-def test_token_of_most_documents_crosses_ranges(spark):
+@pytest.mark.parametrize("runs", [20, 20_000])
+def test_token_of_most_documents_crosses_ranges(spark, monkeypatch, runs):
+    monkeypatch.setattr(repeated_passages, "SHARED_PER_RANGE", runs)
     random.seed(2)
     hot = "this made up notice stands in every single document of the set"
     docs = [(i, "".join(random.choices("abcdef ", k=45)) + hot + "".join(random.choices("ab", k=45))) for i in range(400)]
