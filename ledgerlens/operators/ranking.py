@@ -165,3 +165,20 @@ def global_rank(df: DataFrame, measure: str, descending: bool = True, name: str
 def _join_rank(df: DataFrame, ranked: DataFrame, measure: str) -> DataFrame:
     ranked = small_lookup(ranked)
     return df.join(ranked, df[measure].eqNullSafe(ranked["_value"]), "inner").drop("_value")
+
+
+def running_totals(df: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``df`` with each of ``columns`` replaced by its running total in the given order.
+
+    Rows are sorted in ranges and saved with their place. Totals run within each
+    range, and one row per range adds those of the ranges before it, so the
+    table never passes through one task.
+    """
+    placed = checkpointed(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_range", F.shiftright("_id", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(*[F.sum(c).alias(c) for c in columns])
+    offsets = offsets.select("_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_before") for c in columns])
+    upto = Window.partitionBy("_range").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+    totals = {c: F.sum(c).over(upto) + F.col(f"_{c}_before") for c in columns}
+    return placed.join(F.broadcast(offsets), "_range").withColumns(totals).select(*df.columns)

@@ -8,16 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.plans import customer_orders as co
 from ledgerlens.plans import landing as ld
+from ledgerlens.plans import matched_students as ms
 from ledgerlens.plans import models as md
+from ledgerlens.plans import order_versions as ov
 from ledgerlens.plans import report_runs as rr
+from ledgerlens.plans import revenue_levels as rl
 from ledgerlens.plans import sales_analyses as sa
 from ledgerlens.plans import sales_quality as sq
 from ledgerlens.plans import sales_reports as sr
 from ledgerlens.plans import student_analyses as st
 from ledgerlens.plans import student_reports as stu
 from ledgerlens.session import output_dir
-from ledgerlens.sources.tables import read_landing, read_sales, read_students
+from ledgerlens.sources.tables import read_landing, read_sales, read_students, table_path
 
 # ---- sales reports ---------------------------------------------------------
 
@@ -141,6 +145,21 @@ def warehouse_product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame
     return sa.warehouse_product_scorecard(read_sales(spark, data_dir))
 
 
+def revenue_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rl.revenue_change_points(read_sales(spark, data_dir))
+
+
+# ---- customers' orders -----------------------------------------------------
+
+
+def parts_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return co.parts_bought_together(spark.read.parquet(table_path(data_dir, "lineitem")))
+
+
+def customer_activity_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return co.customer_activity_survival(spark.read.parquet(table_path(data_dir, "orders")))
+
+
 # ---- sales checks and distributions ---------------------------------------
 
 
@@ -243,6 +262,10 @@ def exam_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.exam_score_regression(read_students(spark, data_dir))
 
 
+def matched_tutoring_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ms.matched_tutoring_effect(read_students(spark, data_dir))
+
+
 # ---- delivered files --------------------------------------------------------
 
 
@@ -284,6 +307,15 @@ def sales_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(ld.sales_order_history(read_landing(spark, data_dir), read_sales(spark, data_dir)), "order_history")
 
 
+def revenue_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ov.revenue_as_known_on(read_landing(spark, data_dir), read_sales(spark, data_dir))
+
+
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the order table without the last delivered file; returns the orders that changes."""
+    return ov.withdraw_delivery(read_landing(spark, data_dir), read_sales(spark, data_dir), output_dir(spark, "sales_withdrawal"))
+
+
 def sales_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the merged order table, its reports and the quarantine; returns the months that changed."""
     return rr.sales_refresh_run(read_landing(spark, data_dir), read_sales(spark, data_dir), output_dir(spark, "sales_refresh"))

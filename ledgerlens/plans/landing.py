@@ -60,7 +60,7 @@ REASONS = [
 _TEXT_COLUMNS = ["order_number", "warehouse", "client_type", "product_line", "payment"]
 
 
-def _landing_date(ts: str) -> Column:
+def landing_date(ts: str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("int"))
 
@@ -226,7 +226,7 @@ class LandingLoad:
             F.count(F.lit(1)).alias("n_lines"),
             F.count_if(is_data).alias("n_data_lines"),
         )
-        delay = F.datediff(_landing_date("landed_at"), F.col("date"))
+        delay = F.datediff(landing_date("landed_at"), F.col("date"))
         accepted = self.winners.groupBy("file_name").agg(
             F.count(F.lit(1)).alias("_acc"), F.max(delay).alias("max_delay_days")
         )
@@ -303,10 +303,11 @@ def write_load(landing: DataFrame, sales: DataFrame, folder: str, merged: bool =
 def sales_constraint_violations(landing: DataFrame, sales: DataFrame) -> DataFrame:
     """Breaches of the declared order-table constraints among delivered lines.
 
-    All per-line rules are counted in one aggregation; duplicates come from
-    per-key line counts (a partial aggregation) joined to the table's keys.
+    Lines are parsed once and saved. All per-line rules are counted in one
+    aggregation; duplicates come from per-key line counts (a partial aggregation) joined to the table's keys.
     """
     parsed = parse_lines(landing)
+    parsed = checkpointed(parsed.drop("file_name", "line_no", "line", "landed_at", "_text", "reason"))
     shaped = F.col("_shape_ok")
     checks: list[tuple[str, str, Column]] = [("*", "field_count", ~shaped)]
     key = F.col("_f_order_number")
@@ -373,7 +374,7 @@ def approx_distinct_landing_orders(landing: DataFrame, rsd: float = 0.01) -> Dat
     """Estimated distinct order numbers per landing day (HyperLogLog++, 1% error)."""
     lines = _first_field_lines(landing)
     key = F.when(F.col("order_number") != "", F.col("order_number"))
-    return lines.groupBy(_landing_date("landed_at").alias("landing_date")).agg(
+    return lines.groupBy(landing_date("landed_at").alias("landing_date")).agg(
         F.count(F.lit(1)).alias("n_data_lines"),
         F.approx_count_distinct(key, rsd).cast("bigint").alias("approx_distinct_orders"),
     )
@@ -397,7 +398,7 @@ def late_delivery_profile(landing: DataFrame, sales: DataFrame) -> DataFrame:
     landing day, fall in 'undated' and 'future' respectively.
     """
     winners = LandingLoad(landing, sales).winners
-    delay = F.datediff(_landing_date("landed_at"), F.col("date"))
+    delay = F.datediff(landing_date("landed_at"), F.col("date"))
     band = F.when(F.col("date").isNull(), "undated").when(delay < 0, "future")
     for label, lo, hi in DELAY_BANDS:
         cond = delay >= lo if hi is None else delay.between(lo, hi)
