@@ -23,7 +23,7 @@ def with_propensity(students: DataFrame) -> DataFrame:
     tutored, or none is, its best coefficient is infinite: they get 1 or 0 and
     tell nothing about the others, so the model is fitted without them.
     """
-    values = {c: F.coalesce(F.concat(F.lit("="), c), F.lit("")) for c in STUDENT_TEXT_COLUMNS}
+    values = {c: F.coalesce(F.concat(F.lit("="), c), F.lit("NULL")) for c in STUDENT_TEXT_COLUMNS}
     open_ = checkpointed(students.withColumns(values))
     settled = None
     while True:

@@ -16,6 +16,7 @@ from ledgerlens.plans import customer_orders as co
 from ledgerlens.plans import matched_students as ms
 from ledgerlens.plans import revenue_levels as rl
 from ledgerlens.sources.schemas import SALES_SCHEMA, STUDENT_NUMERIC_FACTORS, STUDENT_SCHEMA
+from ledgerlens.sources.tables import read_students
 
 
 def plain_part_sets(orders, min_orders):
@@ -117,3 +118,11 @@ def test_matched_tutoring_effect(spark):
 def test_students_without_a_match(spark):
     rows = [student(1, 70, 10, "Male"), student(0, 60, 10, "Female")]
     assert tuple(ms.matched_tutoring_effect(spark.createDataFrame(rows, STUDENT_SCHEMA)).first()) == (1, 1, 0, 10.0, None)
+
+
+def test_matching_with_missing_factors(spark, data_root):
+    students = read_students(spark, f"{data_root}/odd")
+    known = students.dropna(subset=["exam_score", *STUDENT_NUMERIC_FACTORS])
+    got = ms.matched_tutoring_effect(students).first()
+    assert got.n_tutored == known.where("tutoring_sessions > 0").count() and got.n_tutored + got.n_untutored == known.count()
+    assert 0.9 * got.n_tutored < got.n_matched <= got.n_tutored and 0 < got.matched_difference < 10
