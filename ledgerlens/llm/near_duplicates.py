@@ -3,10 +3,11 @@
 A text is its set of word shingles. For each of ``REGISTERS`` hash functions a
 register keeps the smallest hash as a floating-point number would: the count of
 leading zeros and ten bits after the first one. Texts that agree on a band of
-registers are candidates; candidates are grouped into clusters. Within a
-cluster, the share of equal registers, corrected for registers that agree by
-chance, estimates the Jaccard similarity, and likely pairs are confirmed on
-their full shingle sets. Large clusters are compared in blocks.
+registers are candidates; they are gathered in clusters. For each pair of
+candidates that other links don't connect already, the share of equal registers,
+corrected for registers that agree by chance, estimates the Jaccard similarity.
+Likely pairs are confirmed on their full shingle sets. Large clusters are
+compared in blocks.
 """
 
 from __future__ import annotations
@@ -77,6 +78,13 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return (64 - exponent).clip(0, 63).astype(np.uint16) << MANTISSA_BITS | mantissa.astype(np.uint16)
 
 
+def band_keys(marks: np.ndarray, percent: int) -> np.ndarray:
+    """A key for each band of each text's registers; texts that agree on a band share its key."""
+    size = band_rows(percent)
+    bands = marks.reshape(len(marks), -1, size).astype(np.uint64)
+    return (mixed(bands) * BAND_FACTORS[:size]).sum(2, np.uint64) + np.arange(bands.shape[1], dtype=np.uint64)
+
+
 def chance_agreement(size: int, sizes: np.ndarray) -> np.ndarray:
     """Probability that a register of two disjoint sets agrees."""
     edges = 2.0 ** -np.arange(0, 65)
@@ -91,8 +99,9 @@ def chance_agreement(size: int, sizes: np.ndarray) -> np.ndarray:
 def linked_stars(ids: np.ndarray, sets: list[np.ndarray], marks: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Edges that connect the texts which links between left and right texts connect.
 
-    A link is a pair with 100 * intersection >= percent * union. Pairs that
-    earlier links connect need no check. Returns (id, smallest connected id).
+    A link is a pair with 100 * intersection >= percent * union. Only pairs that
+    agree on a band are compared, at the first such band, and only if earlier
+    links don't connect them. Returns (id, smallest connected id).
     """
     sizes = np.array([len(s) for s in sets])
     offsets = np.concatenate([[0], np.cumsum(sizes)])
@@ -101,9 +110,10 @@ def linked_stars(ids: np.ndarray, sets: list[np.ndarray], marks: np.ndarray, lef
     seen = np.zeros(codes.max() + 1, bool)
     group = np.arange(len(ids))
     least = percent / 100 - DOUBT * np.sqrt(0.25 / REGISTERS)
-    for i in np.flatnonzero(left):
-        others = np.flatnonzero(right & (group != group[i]))
-        others = others[others > i] if right[i] else others
+    keys = band_keys(marks, percent)
+    for band, i, members in _agreeing(keys, left, group):
+        others = members[right[members] & (group[members] != group[i]) & (members > i if right[i] else True)]
+        others = others[~(keys[others, :band] == keys[i, :band]).any(1)]
         others = others[(100 * sizes[others] >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes[others])]
         if not len(others):
             continue
@@ -123,6 +133,19 @@ def linked_stars(ids: np.ndarray, sets: list[np.ndarray], marks: np.ndarray, lef
     return [(int(ids[i]), int(first[group[i]])) for i in order if ids[i] != first[group[i]]]
 
 
+def _agreeing(keys: np.ndarray, left: np.ndarray, group: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each band, every left text with all texts that share its key, until ``group`` connects them all."""
+    for band in range(keys.shape[1]):
+        order = np.argsort(keys[:, band], kind="stable")
+        edges = np.concatenate([[0], np.flatnonzero(np.diff(keys[order, band])) + 1, [len(order)]])
+        for at in np.flatnonzero(np.diff(edges) > 1):
+            members = order[edges[at] : edges[at + 1]]
+            for i in members[left[members]]:
+                if (group[members] == group[i]).all():
+                    break
+                yield band, i, members
+
+
 SIGNATURE = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("set_digest", T.BinaryType()),
     T.StructField("marks", T.BinaryType()), T.StructField("bands", T.ArrayType(T.LongType())),
@@ -132,8 +155,6 @@ SIGNATURE = T.StructType([
 def text_signatures(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """Per document: size and digest of its shingle set, its registers and its bands' keys."""
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    size = band_rows(percent)
-    numbers = np.arange(REGISTERS // size, dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +162,7 @@ def text_signatures(docs: DataFrame, words: int, percent: int, id_col: str, text
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), words)
                 marks = registers(shingles)
-                bands = (mixed(marks.reshape(-1, size).astype(np.uint64) * BAND_FACTORS[:size]).sum(1, np.uint64) + numbers).view(np.int64)
+                bands = band_keys(marks[None], percent)[0].view(np.int64)
                 for column, value in zip(out, (len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), marks.tobytes(), bands), strict=True):
                     column.append(value)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, kind) for x, kind in zip(out, (pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())), strict=True))], SIGNATURE.names)
