@@ -64,10 +64,14 @@ def product_warehouse_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy("product_line", "warehouse").agg(net_revenue().alias("net_revenue"))
 
 
-def top_product_lines(sales: DataFrame, k: int = 3) -> DataFrame:
-    """Product lines ranked ``k`` or better by net revenue in each warehouse, ties kept."""
+def top_product_lines(sales: DataFrame, k: int = 3, drop_null_measure: bool = False) -> DataFrame:
+    """Product lines ranked ``k`` or better by net revenue in each warehouse, ties kept.
+
+    A NULL revenue ranks first; ``drop_null_measure`` leaves such lines out.
+    """
+    cells = product_warehouse_revenue(sales)
     ranked = top_k_per_group(
-        product_warehouse_revenue(sales), ["warehouse"], "net_revenue", k, True, "rank_product"
+        cells.where("net_revenue IS NOT NULL") if drop_null_measure else cells, ["warehouse"], "net_revenue", k, True, "rank_product"
     )
     return ranked.select("product_line", "warehouse", "net_revenue", "rank_product")
 

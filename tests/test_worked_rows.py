@@ -12,6 +12,7 @@ import pytest
 
 from helpers import as_multiset, rows_of
 from ledgerlens.plans import sales_analyses as sa
+from ledgerlens.plans import sales_reports as sr
 from ledgerlens.plans import student_analyses as st
 from ledgerlens.plans import student_reports as stu
 from ledgerlens.sources.schemas import SALES_SCHEMA, STUDENT_NUMERIC_FACTORS, STUDENT_SCHEMA
@@ -69,6 +70,12 @@ def test_sales_analysis(orders, name):
     assert as_multiset(rows_of(getattr(sa, name)(orders))) == as_multiset(WORKED[name])
 
 
+def test_top_lines_with_and_without_missing_revenue(orders):
+    north = [("Brakes", "North", 63.98, 1), ("Lights", "North", 14.0, 2)]
+    assert as_multiset(rows_of(sr.top_product_lines(orders))) == as_multiset([*north, (None, "South", None, 1), ("Tyres", "South", None, 1)])
+    assert as_multiset(rows_of(sr.top_product_lines(orders, drop_null_measure=True))) == as_multiset(north)
+
+
 def test_ratio_without_a_divisor(spark, orders):
     free = orders.where("product_line = 'Brakes'").selectExpr("* EXCEPT (total, payment_fee)", "CAST(0 AS DECIMAL(6,2)) AS total", "CAST(0 AS DECIMAL(6,2)) AS payment_fee")
     assert rows_of(sa.best_worst_ratio(free)) == [("Brakes", 0.0, "Brakes", 0.0, None)]
