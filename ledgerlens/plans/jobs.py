@@ -9,15 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import customer_orders as co
+from ledgerlens.plans import frequent_values as fv
 from ledgerlens.plans import landing as ld
 from ledgerlens.plans import matched_students as ms
 from ledgerlens.plans import models as md
+from ledgerlens.plans import order_sketches as sk
 from ledgerlens.plans import order_versions as ov
 from ledgerlens.plans import report_runs as rr
 from ledgerlens.plans import revenue_levels as rl
 from ledgerlens.plans import sales_analyses as sa
 from ledgerlens.plans import sales_quality as sq
 from ledgerlens.plans import sales_reports as sr
+from ledgerlens.plans import score_intervals as si
 from ledgerlens.plans import student_analyses as st
 from ledgerlens.plans import student_reports as stu
 from ledgerlens.session import output_dir
@@ -338,6 +341,17 @@ def approx_distinct_landing_orders(spark: SparkSession, data_dir: str) -> DataFr
     return ld.approx_distinct_landing_orders(read_landing(spark, data_dir))
 
 
+def distinct_orders_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a sketch of each landing day's orders; returns distinct orders of the last 1, 7, 30 and 90 days up to each."""
+    sketches = _written(sk.daily_order_sketches(read_landing(spark, data_dir)), "order_sketches")
+    return sk.distinct_orders_in_periods(sketches, sk.trailing_periods(sketches))
+
+
+def frequent_event_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties that at least 1% of an event type's events carry."""
+    return fv.frequent_values(spark.read.parquet(table_path(data_dir, "events")), "event_type", "props")
+
+
 # ---- exports ---------------------------------------------------------------
 
 
@@ -358,6 +372,10 @@ def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return rr.export_report_csv(sales)
 
 
+def study_band_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return si.study_band_intervals(read_students(spark, data_dir))
+
+
 # ---- models ----------------------------------------------------------------
 
 

@@ -340,7 +340,7 @@ def sales_constraint_violations(landing: DataFrame, sales: DataFrame) -> DataFra
     )
 
 
-def _first_field_lines(landing: DataFrame) -> DataFrame:
+def first_field_lines(landing: DataFrame) -> DataFrame:
     """Data lines with their first field (the order number) unquoted."""
     text = strip_one_cr(F.col("line"))
     lines = landing.select("file_name", "line_no", "landed_at", text.alias("_text")).where(
@@ -355,7 +355,7 @@ def duplicate_landing_keys(landing: DataFrame, sales: DataFrame) -> DataFrame:
     Versions are distinct CR-stripped line texts; they are counted in two
     aggregation steps (per key and text, then per key), both partial.
     """
-    lines = _first_field_lines(landing).where(
+    lines = first_field_lines(landing).where(
         F.col("order_number").isNotNull() & (F.col("order_number") != "")
     )
     per_text = lines.groupBy("order_number", "_text").agg(F.count(F.lit(1)).alias("_c"))
@@ -372,7 +372,7 @@ def duplicate_landing_keys(landing: DataFrame, sales: DataFrame) -> DataFrame:
 
 def approx_distinct_landing_orders(landing: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct order numbers per landing day (HyperLogLog++, 1% error)."""
-    lines = _first_field_lines(landing)
+    lines = first_field_lines(landing)
     key = F.when(F.col("order_number") != "", F.col("order_number"))
     return lines.groupBy(landing_date("landed_at").alias("landing_date")).agg(
         F.count(F.lit(1)).alias("n_data_lines"),
