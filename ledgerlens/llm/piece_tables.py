@@ -117,6 +117,29 @@ class PieceDecoder:
         return text.removeprefix(" ")
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    encoder = WordEncoder(load_processor(SparkFiles.get(name)))
+    for batch in batches:
+        texts = batch.column("text")
+        ids = [x for at in range(0, len(texts), TEXTS_AT_ONCE) for x in encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    decoder = PieceDecoder(load_processor(SparkFiles.get(name)))
+    for batch in batches:
+        texts = pa.array([decoder.decode(ids.as_py()) for ids in batch.column("ids")], pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+
+
+def _encoded_schema(rows: DataFrame) -> T.StructType:
+    return T.StructType([rows.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
+
+
+def _texts_by_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode every whole text with begin and end ids, as the library would.
 
@@ -126,27 +149,23 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
     space, or that normalise texts, are refused with a ValueError.
     """
     name = local_copy(docs, model_path)
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(load_processor(SparkFiles.get(name)))
-        for batch in batches:
-            texts = batch.column("text")
-            ids = [x for at in range(0, len(texts), TEXTS_AT_ONCE) for x in encoder.encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
-
-    return rows.mapInArrow(run, T.StructType([rows.schema["doc_id"], T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())]))
+    rows = _texts_by_id(docs, id_col, text_col)
+    return rows.mapInArrow(lambda batches: _encoded(batches, name), _encoded_schema(rows))
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``, the text of each row's packed ``ids`` (null for null)."""
     name = local_copy(encoded, model_path)
     encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(lambda batches: _decoded(batches, name), T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = PieceDecoder(load_processor(SparkFiles.get(name)))
-        for batch in batches:
-            texts = pa.array([decoder.decode(ids.as_py()) for ids in batch.column("ids")], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
+def round_trip(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of :func:`encode_documents` with the text that their ids decode to.
+
+    One Python worker per task does both, where separate steps would each hold
+    a worker, a model and a batch at the same time.
+    """
+    name = local_copy(docs, model_path)
+    rows = _texts_by_id(docs, id_col, text_col)
+    return rows.mapInArrow(lambda batches: _decoded(_encoded(batches, name), name), _encoded_schema(rows).add("decoded", T.StringType()))

@@ -88,7 +88,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(docs: DataFrame) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    decoded = piece_tables.decode_documents(piece_tables.encode_documents(docs, tokenizer_model()), tokenizer_model())
+    decoded = piece_tables.round_trip(docs, tokenizer_model())
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
