@@ -20,14 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.llm.tables import connected_components, saved
+from ledgerlens.llm.tables import connected_components, saved, shuffle_partitions
 
 BLOCKS = 4
-VECTORS_PER_RANGE = 2000
+# The most vectors, and numbers in them, that a range holds on average. Each
+# vector is copied to every range in reach, so fewer ranges mean fewer copies.
+VECTORS_PER_RANGE = 20_000
+NUMBERS_PER_RANGE = 2_000_000
+# Vectors on each side that a task compares at once.
+TILE = 2000
 # Vectors that set the rotation; it changes how fast the join is, not what it finds.
 ROTATION_SAMPLE = 2000
 
 LINKS = T.StructType([T.StructField("rep", T.LongType()), T.StructField("links", T.LongType()), T.StructField("low", T.LongType())])
+LINK_ROWS = pa.schema([(name, pa.int64()) for name in LINKS.names])
 
 
 def rotation(sample: np.ndarray, dims: int) -> np.ndarray:
@@ -64,6 +70,16 @@ def links_between(a: np.ndarray, b: np.ndarray, axes: np.ndarray, cosine: float,
     return np.nonzero(found & exact)
 
 
+def tiles(left: np.ndarray, right: np.ndarray, within: bool) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Parts of both sides to compare with each other, and whether they are the same part.
+
+    With ``within``, both sides are one range, whose parts meet once.
+    """
+    for i in range(0, len(left), TILE):
+        for j in range(i if within else 0, len(right), TILE):
+            yield left[i : i + TILE], right[j : j + TILE], within and i == j
+
+
 def _lowest(x: np.ndarray, y: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id that links x[i]-y[i] connect each row with."""
     low = ids.copy()
@@ -106,14 +122,17 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95, blocks: int =
 
 
 def _links(classes: DataFrame, dims: int, cosine: float, blocks: int) -> DataFrame:
-    """Per distinct vector and pair of ranges: links, copies counted, and the smallest id connected."""
+    """Per distinct vector and pair of tiles: links, copies counted, and the smallest id connected."""
     units = classes.withColumn("v", F.expr("transform(v, x -> x / aggregate(v, 0D, (s, y) -> greatest(s, abs(y))))"))
     units = units.withColumn("v", F.expr("transform(v, x -> x / sqrt(aggregate(v, 0D, (s, y) -> s + y * y)))"))
     sample = np.array([row.v for row in units.orderBy(F.xxhash64("rep")).select("v").limit(ROTATION_SAMPLE).collect()])
     axes = rotation(sample, dims)
     leading = F.aggregate(F.zip_with("v", F.array(*[F.lit(float(x)) for x in axes[:, 0]]), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     units = saved(units.select("rep", "n", "v", leading.alias("at")))
-    ranges = max(1, units.count() // VECTORS_PER_RANGE)
+    count = units.count()
+    # Enough pairs of ranges for all tasks, and beyond that only what memory asks for.
+    for_tasks = min(count // TILE, int(np.ceil(np.sqrt(2 * shuffle_partitions(units)))))
+    ranges = max(1, for_tasks, count // max(1, min(VECTORS_PER_RANGE, NUMBERS_PER_RANGE // dims)))
     cuts = units.approxQuantile("at", [i / ranges for i in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
     edges = np.array([-np.inf, *sorted(set(cuts)), np.inf])
     # Ranges lie in order, so those that one may have links into are a run of them.
@@ -138,15 +157,16 @@ def _links(classes: DataFrame, dims: int, cosine: float, blocks: int) -> DataFra
         one, two = (x.as_py() for x in key)
         ids, copies, at = (table.column(name).to_numpy() for name in ("rep", "n", "home"))
         data = table.column("v").combine_chunks().flatten().to_numpy().reshape(-1, dims)
-        left, right = np.flatnonzero(at == one), np.flatnonzero(at == two)
-        x, y = (place[numbers] for place, numbers in zip((left, right), links_between(data[left], data[right], axes, cosine, blocks), strict=True))
-        if one == two:
-            x, y = x[x != y], y[x != y]
-        links = np.bincount(x, copies[y], len(ids))
-        if one != two:
-            links += np.bincount(y, copies[x], len(ids))
-        low = _lowest(x, y, ids)
-        some = links > 0
-        return pa.table([ids[some], links[some].astype(np.int64), low[some]], names=LINKS.names)
+        found = [LINK_ROWS.empty_table()]
+        for left, right, same in tiles(np.flatnonzero(at == one), np.flatnonzero(at == two), one == two):
+            x, y = (place[numbers] for place, numbers in zip((left, right), links_between(data[left], data[right], axes, cosine, blocks), strict=True))
+            if same:
+                x, y = x[x != y], y[x != y]
+            links = np.bincount(x, copies[y], len(ids))
+            if not same:
+                links += np.bincount(y, copies[x], len(ids))
+            some = links > 0
+            found.append(pa.table([ids[some], links[some].astype(np.int64), _lowest(x, y, ids)[some]], LINK_ROWS))
+        return pa.concat_tables(found)
 
     return pairs.groupBy("one", "two").applyInArrow(run, LINKS)
