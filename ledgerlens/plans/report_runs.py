@@ -1,7 +1,7 @@
 """Batch runs that export every report of a table as CSV files.
 
-Each run reads its table once; all reports derive from that one DataFrame,
-whose file listing is fixed when it is created, so they see one snapshot.
+All reports of a run derive from one DataFrame, whose file listing is fixed when
+it is created, so they see one snapshot. The sales reports share one pass over it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.measures import month_start, net_revenue
 from ledgerlens.plans.landing import LandingLoad
-from ledgerlens.plans.sales_reports import SALES_REPORTS, warehouse_revenue
+from ledgerlens.plans.order_cells import CELL_REPORTS, order_cells
+from ledgerlens.plans.sales_reports import warehouse_revenue
 from ledgerlens.plans.student_reports import STUDENT_REPORTS
 from ledgerlens.session import checkpointed
 from ledgerlens.sources.export import numbered_csv_lines, write_report_csv
@@ -35,8 +36,8 @@ def run_reports(
 
 
 def sales_report_run(sales: DataFrame, out_dir: str) -> DataFrame:
-    """The ten sales reports as CSV files with LF line ends."""
-    return run_reports(sales, SALES_REPORTS, out_dir, SALES_LINE_END)
+    """The ten sales reports as CSV files with LF line ends, from one pass over the orders."""
+    return run_reports(checkpointed(order_cells(sales)), CELL_REPORTS, out_dir, SALES_LINE_END)
 
 
 def changed_months(sales: DataFrame, new: DataFrame) -> DataFrame:

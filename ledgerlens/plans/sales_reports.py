@@ -11,7 +11,9 @@ reports then window over the aggregated groups, which are few.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.measures import (
@@ -96,7 +98,7 @@ def product_line_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def quantity_extremes(sales: DataFrame) -> DataFrame:
+def quantity_extremes(sales: DataFrame, mean: Callable[[str], Column] = exact_mean) -> DataFrame:
     """Most and least ordered product lines by units in each warehouse.
 
     ``average_price`` is the plain mean of unit prices rounded once to 2 places.
@@ -104,7 +106,7 @@ def quantity_extremes(sales: DataFrame) -> DataFrame:
     units descending.
     """
     per_line = sales.groupBy("warehouse", "product_line").agg(
-        exact_mean("unit_price").alias("average_price"),
+        mean("unit_price").alias("average_price"),
         F.sum("quantity").cast("bigint").alias("total_quantity_ordered"),
     )
     ends = both_ends_per_group(per_line, ["warehouse"], "total_quantity_ordered")
@@ -127,23 +129,23 @@ def most_ordered_product_line(sales: DataFrame) -> DataFrame:
     )
 
 
-def client_distribution(sales: DataFrame) -> DataFrame:
+def client_distribution(sales: DataFrame, count: Callable[[str], Column] = F.count) -> DataFrame:
     """Orders per warehouse and client type.
 
     The count is of non-NULL client types, so the NULL client-type group shows 0.
     """
     return (
         sales.groupBy("warehouse", "client_type")
-        .agg(F.count("client_type").alias("number_of_orders"))
+        .agg(count("client_type").alias("number_of_orders"))
         .orderBy(asc("warehouse"))
     )
 
 
-def payment_mix(sales: DataFrame) -> DataFrame:
+def payment_mix(sales: DataFrame, count: Callable[[str], Column] = F.count, fee: str = "payment_fee") -> DataFrame:
     """Orders per client type, payment method and fee value (NULL payment counts 0)."""
     return (
-        sales.groupBy("client_type", "payment", "payment_fee")
-        .agg(F.count("payment").alias("number_of_orders"))
+        sales.groupBy("client_type", "payment", F.col(fee).alias("payment_fee"))
+        .agg(count("payment").alias("number_of_orders"))
         .orderBy(asc("client_type"))
     )
 
