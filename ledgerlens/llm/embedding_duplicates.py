@@ -123,8 +123,16 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95, blocks: int =
 
 def _links(classes: DataFrame, dims: int, cosine: float, blocks: int) -> DataFrame:
     """Per distinct vector and pair of tiles: links, copies counted, and the smallest id connected."""
-    units = classes.withColumn("v", F.expr("transform(v, x -> x / aggregate(v, 0D, (s, y) -> greatest(s, abs(y))))"))
-    units = units.withColumn("v", F.expr("transform(v, x -> x / sqrt(aggregate(v, 0D, (s, y) -> s + y * y)))"))
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            v = batch.column("v").flatten().to_numpy().reshape(-1, dims)
+            v = v / np.abs(v).max(1, keepdims=True)  # so that squares neither overflow nor vanish
+            v /= np.sqrt((v * v).sum(1, keepdims=True))
+            offsets = np.arange(0, v.size + 1, dims, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("rep"), batch.column("n"), pa.ListArray.from_arrays(offsets, v.ravel())], ["rep", "n", "v"])
+
+    units = classes.select("rep", "n", "v").mapInArrow(scale, "rep long, n long, v array<double>")
     sample = np.array([row.v for row in units.orderBy(F.xxhash64("rep")).select("v").limit(ROTATION_SAMPLE).collect()])
     axes = rotation(sample, dims)
     leading = F.aggregate(F.zip_with("v", F.array(*[F.lit(float(x)) for x in axes[:, 0]]), lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
