@@ -60,7 +60,7 @@ def test_refresh_reports_changed_months_once(spark, scratch):
     assert [r.reason for r in spark.read.parquet(f"{scratch}/one/quarantine").collect()] == ["field_count"]
     assert rr.sales_refresh_run(landing, merged, f"{scratch}/two").count() == 0
     assert as_multiset(rows_of(spark.read.parquet(f"{scratch}/two/orders"))) == as_multiset(rows_of(merged))
-    for name in rr.SALES_REPORTS:
+    for name in rr.CELL_REPORTS:
         first, second = (spark.read.text(f"{scratch}/{run}/reports/{name}.csv").collect() for run in ("one", "two"))
         assert first == second
 
