@@ -1,11 +1,13 @@
 """Extract the main text of web pages.
 
-The text comes from the elements that a page marks as its article. On a page
-without such a mark it is everything that isn't named as text around an article,
-less what the host's template repeats: texts are compared by the path of their
-element, and one that never changes on many different pages of the host belongs
-to the template. Paths are counted by sums, minima and maxima, so a host of any
-size never meets in one task.
+The pages of a host are aligned into a wrapper, the template they were made from.
+Elements with the same path stand at the same place of it; those that recur side
+by side form a repeated group, whose members are aligned one by one, and a place
+that only some pages have is optional. A place whose text never changes belongs
+to the template, all others are slots. A page's text is what fills its slots,
+less text that is named as standing around an article; where the page marks its
+article, the mark says which slots are the article's. Places are counted by sums,
+minima and maxima, so a host of any size never meets in one task.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ FIXED_SHARE = 0.5
 TEASER = 3
 # Texts that one task gathers before it hands them on.
 TEXTS_PER_BATCH = 10_000
-# Parts that each host's pages are dealt in to meet their template, so that a large host is no single task.
+# Up to so many fixed places of all wrappers go to every task; more of them meet the pages by host.
+SMALL_WRAPPERS = 500_000
+# Parts that each host's pages are dealt in to meet their wrapper, so that a large host is no single task.
 HOST_PARTS = 32
 
 TOKEN = re.compile(
@@ -71,16 +75,24 @@ class Element:
     """An open element: its tag, its path, the marked parts it is in, and why it may be left out.
 
     A path is a digest of the names from the page down, so deep pages cost no more
-    per element. ``commented`` says that the element is in a part named as
+    per element; ``groups`` counts the elements of each name inside, to tell the
+    members of a repeated group apart. ``commented`` says that the element is in a part named as
     comments, ``holds`` that it holds an article.
     """
 
-    __slots__ = ("tag", "path", "marks", "named", "out", "parent", "commented", "holds")
+    __slots__ = ("tag", "path", "marks", "named", "out", "parent", "commented", "holds", "groups")
 
-    def __init__(self, tag: str, path: str, marks: frozenset[str], named: str, out: bool, parent: Element | None) -> None:
+    def __init__(self, tag: str, path: int, marks: frozenset[str], named: str, out: bool, parent: Element | None) -> None:
         self.tag, self.path, self.marks, self.named, self.out, self.parent = tag, path, marks, named, out, parent
         self.commented = named == "comments" or (parent is not None and parent.commented)
         self.holds = False
+        self.groups: dict[str, int] | None = None
+
+    def place(self, key: str) -> int:
+        """Path of the next element with the name ``key`` inside this one."""
+        self.groups = self.groups or {}
+        self.groups[key] = at = self.groups.get(key, 0) + 1
+        return _digest(f"{self.path} {at} {key}")
 
 
 def _key(tag: str, names: list[tuple[str, str]]) -> str:
@@ -117,7 +129,7 @@ def page_texts(html: str) -> list[tuple[Element, str]]:
     as a space. Names never leave out an article or what holds one, except
     comments that follow an article and are marked as articles themselves.
     """
-    root = Element("", "", frozenset(), "", False, None)
+    root = Element("", 0, frozenset(), "", False, None)
     stack, elements, pieces = [root], [root], []
     open_tags: Counter[str] = Counter()
     at, articles = 0, False
@@ -170,7 +182,7 @@ def page_texts(html: str) -> list[tuple[Element, str]]:
         names = _names(token["attributes"])
         out = top.out or tag in OTHER_ELEMENTS or (tag == "header" and not top.marks)
         marks = top.marks | {tag} if tag in MAIN_PARTS else top.marks
-        element = Element(tag, f"{_digest(top.path + _key(tag, names)):x}/", marks, _named(tag, names, bool(top.marks)), out, top)
+        element = Element(tag, top.place(_key(tag, names)), marks, _named(tag, names, bool(top.marks)), out, top)
         stack.append(element)
         elements.append(element)
         open_tags[tag] += 1
@@ -187,20 +199,20 @@ def page_texts(html: str) -> list[tuple[Element, str]]:
     return [(element, unescape(text)) for element, text in pieces if not element.out]
 
 
-TEXTS = T.StructType([T.StructField("host", T.StringType()), T.StructField("page", T.LongType()), T.StructField("path", T.StringType()), T.StructField("mark", T.LongType())])
+TEXTS = T.StructType([T.StructField("host", T.StringType()), T.StructField("page", T.LongType()), T.StructField("path", T.LongType()), T.StructField("mark", T.LongType())])
 
 
 def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
 
 
-def path_marks(html: str) -> list[tuple[str, int]]:
-    """Each path of a page that has text, with a digest of that text; first the page itself, with an empty path."""
-    texts: dict[str, list[str]] = {}
+def path_marks(html: str) -> list[tuple[int, int]]:
+    """Each path of a page that has text, with a digest of that text; first the page itself, with path 0."""
+    texts: dict[int, list[str]] = {}
     for element, text in page_texts(html):
         texts.setdefault(element.path, []).append(text)
     whole = {path: " ".join("".join(pieces).split()) for path, pieces in texts.items() if path}
-    return [("", 0), *((path, _digest(text)) for path, text in whole.items() if text)]
+    return [(0, 0), *((path, _digest(text)) for path, text in whole.items() if text)]
 
 
 def host_texts(pages: DataFrame) -> DataFrame:
@@ -208,11 +220,11 @@ def host_texts(pages: DataFrame) -> DataFrame:
 
     ``pages`` counts different pages with the path, so copies of a page count
     once; ``low`` and ``high`` are the lowest and highest digest of its text,
-    equal when it never changes. The empty path stands for the page itself.
+    equal when it never changes. Path 0 stands for the page itself.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[str, int, str, int]] = []
+        rows: list[tuple[str, int, int, int]] = []
         for batch in batches:
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
                 page = html.as_py()
@@ -228,31 +240,33 @@ def host_texts(pages: DataFrame) -> DataFrame:
     return texts.groupBy("host", "path").agg(F.count("*").alias("pages"), F.min("mark").alias("low"), F.max("mark").alias("high"))
 
 
-def template_parts(texts: DataFrame) -> DataFrame:
-    """``host`` and ``fixed``: paths of texts that never change and that enough of the host's different pages have.
+def host_wrappers(texts: DataFrame) -> DataFrame:
+    """``host`` and ``fixed``: places of the host's wrapper that hold template text; all others are slots.
 
-    A host whose pages are all alike tells nothing, so it has none.
+    Template text never changes, and enough of the host's different pages have
+    it; what fewer have is an optional part of the article. A host whose pages
+    are all alike has no slots and tells nothing, so it has no wrapper.
     """
     changes = F.col("low") != F.col("high")
-    same = F.collect_list(F.when(~changes & (F.col("path") != "") & (F.col("pages") >= FIXED_PAGES), F.struct("path", "pages")))
-    hosts = texts.groupBy("host").agg(same.alias("same"), F.max(changes).alias("slots"), F.max(F.when(F.col("path") == "", F.col("pages"))).alias("all"))
+    same = F.collect_list(F.when(~changes & (F.col("path") != 0) & (F.col("pages") >= FIXED_PAGES), F.struct("path", "pages")))
+    hosts = texts.groupBy("host").agg(same.alias("same"), F.max(changes).alias("slots"), F.max(F.when(F.col("path") == 0, F.col("pages"))).alias("all"))
     fixed = F.transform(F.filter("same", lambda x: x["pages"] >= F.col("all") * FIXED_SHARE), lambda x: x["path"])
     return hosts.where("slots").select("host", fixed.alias("fixed")).where("size(fixed) > 0")
 
 
-def _joined(pieces: list[tuple[Element, str]], fixed: frozenset[str] | set[str] = frozenset()) -> str:
+def _joined(pieces: list[tuple[Element, str]], fixed: frozenset[int] | set[int] = frozenset()) -> str:
     return " ".join("".join(text if element.path not in fixed else " " for element, text in pieces).split())
 
 
-def main_text(html: str | None, fixed: frozenset[str] | set[str] | None = frozenset()) -> str | None:
-    """The article's text of a whole page.
+def main_text(html: str | None, fixed: frozenset[int] | set[int] = frozenset()) -> str:
+    """The article's text of a whole page, given the places that its host's wrapper fixes.
 
-    The article is what ``article`` elements hold, with all of ``main`` if that
-    holds one, or else ``main``. A marked article is whole, even where versions of
-    a page repeat a headline. Without a mark, or if the rest of the page has more
-    than ``TEASER`` times as much text, it is everything that isn't around an
-    article, less the paths that the template fixes. White space becomes single
-    spaces. With None for ``fixed``, a page that needs its template gives None.
+    The text is what fills the slots, all other places. Where the page marks its
+    article, those slots are the article's that ``article`` elements hold, with
+    all of ``main`` if that holds one, or else those in ``main``. A marked article
+    is whole, even where versions of a page repeat a headline. The mark is no
+    article's if the other slots have more than ``TEASER`` times as much text, or
+    just more if the marked part fills no slot. White space becomes single spaces.
     """
     pieces = page_texts(html or "")
     parts = {part: [piece for piece in pieces if part in piece[0].marks] for part in ("article", "main")}
@@ -261,12 +275,10 @@ def main_text(html: str | None, fixed: frozenset[str] | set[str] | None = frozen
     marked = [piece for piece in pieces if piece[0].marks] if within else parts["article"] if has_article else parts["main"]
     text = _joined(marked)
     chosen = set(map(id, (element for element, _ in marked)))
-    rest = [piece for piece in pieces if id(piece[0]) not in chosen]
-    if text and len(_joined(rest, fixed or frozenset())) <= TEASER * len(text):
+    others = _joined([piece for piece in pieces if id(piece[0]) not in chosen], fixed)
+    if text and len(others) <= len(text) * (TEASER if _joined(marked, fixed) else 1):
         return text
-    if fixed is None and any(text.strip() for _, text in pieces):
-        return None
-    return _joined(pieces, fixed or frozenset())
+    return _joined(pieces, fixed)
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -276,30 +288,23 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
     and comments are left out; character references are decoded. Null or empty
     HTML, and pages without an article, give an empty text; an empty table gives
-    no rows, and repeated rows each give the same text. Pages that mark their
-    article are done at once. The others meet the template of their host, learnt
-    from all such pages; those without a host share one. Other columns are
-    ignored.
+    no rows, and repeated rows each give the same text. Every page meets the
+    wrapper of its host, learnt from all the host's pages; pages without a host
+    share one. Other columns are ignored.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), split_url(F.col(url_col))[0].alias("host"))
     rows = rows.withColumn("host", F.coalesce("host", F.lit("")))
-    schema = T.StructType([*rows.schema.fields, T.StructField("text", T.StringType())])
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [main_text(html.as_py(), None) for html in batch.column("html")]
-            html = [value.as_py() if text is None else None for value, text in zip(batch.column("html"), texts, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(html, pa.string()), batch.column("host"), pa.array(texts, pa.string())], schema.names)
+    result = T.StructType([rows.schema["page_id"], rows.schema["url"], T.StructField("text", T.StringType())])
 
-    def second(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [main_text(html.as_py(), set(fixed.as_py() or ())) for html, fixed in zip(batch.column("html"), batch.column("fixed"), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    found = saved(rows.mapInArrow(first, schema))
-    open_ = found.where("text IS NULL").drop("text")
-    templates = template_parts(host_texts(open_)).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
-    dealt = open_.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
-    result = T.StructType([schema[name] for name in ("page_id", "url", "text")])
-    met = dealt.join(templates, ["host", "part"], "left").select("page_id", "url", "html", "fixed").mapInArrow(second, result)
-    return found.where("text IS NOT NULL").select(*result.names).unionByName(met)
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], result.names)
+
+    wrappers = saved(host_wrappers(host_texts(rows)))
+    if (wrappers.agg(F.sum(F.size("fixed"))).first()[0] or 0) <= SMALL_WRAPPERS:
+        met = rows.join(F.broadcast(wrappers), "host", "left")
+    else:
+        parts = wrappers.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+        met = rows.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int")).join(parts, ["host", "part"], "left")
+    return met.select("page_id", "url", "html", "fixed").mapInArrow(fill, result)

@@ -368,6 +368,16 @@ def test_deeply_nested_pages_take_linear_time():
     assert time.perf_counter() - start < 10
 
 
+@pytest.mark.parametrize("small", [0, 1000])
+def test_marked_pages_meet_the_wrapper_of_their_host(spark, monkeypatch, small):
+    monkeypatch.setattr(page_text, "SMALL_WRAPPERS", small)
+    # The marked part is the same offer on every page; the story fills the second member of a repeated group.
+    page = "<body><article>Our offers</article><div>Read daily</div><div>The story of day {0}</div>{1}</body>"
+    pages = [(n, "http://a.example.com/", page.format(n, "<div>Optional end</div>" if n < 2 else "")) for n in range(6)]
+    got = {r.page_id: r.text for r in page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {n: f"The story of day {n}" + (" Optional end" if n < 2 else "") for n in range(6)}
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<body><div class='x'>Terms</div><p>Page {0}</p>{1}</body>"
     table = "<table><tr><td>Rare figures</table>"
