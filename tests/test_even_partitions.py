@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def largest(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-@pytest.mark.parametrize("job, estimator", [(md.student_segments, KMeans)])
+@pytest.mark.parametrize("job, estimator", [(md.student_segments, KMeans), (md.high_achiever_classifier, LogisticRegression)])
 def test_models_are_fitted_on_small_partitions(students, monkeypatch, job, estimator):
     seen = []
     fit = estimator.fit
