@@ -17,6 +17,7 @@ from ledgerlens.operators.profiles import (
     null_and_width_profile,
 )
 from ledgerlens.operators.quantiles import approx_percentiles_by_group, exact_percentiles
+from ledgerlens.session import evenly_dealt
 from ledgerlens.sources.schemas import (
     STUDENT_COLUMNS,
     STUDENT_NUMERIC_FACTORS,
@@ -76,10 +77,11 @@ def student_duplicate_rows(students: DataFrame) -> DataFrame:
 
     Grouping on all twenty columns treats NULLs as equal; the partial
     aggregation collapses copies map-side, so a content repeated across a
-    third of the table is one row per task before the shuffle.
+    third of the table is one row per task before the shuffle.  Rows are dealt
+    evenly first, so no task holds the distinct rows of a whole file.
     """
     return (
-        students.groupBy(*STUDENT_COLUMNS)
+        evenly_dealt(students).groupBy(*STUDENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
     )

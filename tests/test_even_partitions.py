@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import session
 from ledgerlens.plans import models as md
+from ledgerlens.plans import student_analyses as st
 from ledgerlens.sources.schemas import STUDENT_SCHEMA
 
 
@@ -32,3 +33,9 @@ def test_models_are_fitted_on_small_partitions(students, monkeypatch, job, estim
     monkeypatch.setattr(estimator, "fit", lambda self, data: seen.append(largest(data)) or fit(self, data))
     assert job(students).count() > 0
     assert seen and max(seen) <= 100
+
+
+def test_repeated_rows_are_counted_over_small_partitions(students):
+    found = st.student_duplicate_rows(students)
+    assert found.count() == 10 and found.agg(F.sum("n_copies")).first()[0] == 20
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
