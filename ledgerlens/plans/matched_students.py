@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import running_totals
-from ledgerlens.session import checkpointed
+from ledgerlens.session import checkpointed, evenly_dealt
 from ledgerlens.sources.schemas import STUDENT_NUMERIC_FACTORS, STUDENT_TEXT_COLUMNS
 
 NUMBERS = [c for c in STUDENT_NUMERIC_FACTORS if c != "tutoring_sessions"]
@@ -24,7 +24,7 @@ def with_propensity(students: DataFrame) -> DataFrame:
     tell nothing about the others, so the model is fitted without them.
     """
     values = {c: F.coalesce(F.concat(F.lit("="), c), F.lit("NULL")) for c in STUDENT_TEXT_COLUMNS}
-    open_ = checkpointed(students.withColumns(values))
+    open_ = checkpointed(evenly_dealt(students).select("tutored", "exam_score", *NUMBERS, *[value.alias(c) for c, value in values.items()]))
     settled = None
     while True:
         pairs = open_.select("tutored", F.explode(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(c).alias("value")) for c in values])).alias("v"))

@@ -8,6 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from ledgerlens import session
+from ledgerlens.plans import matched_students as ms
 from ledgerlens.plans import models as md
 from ledgerlens.plans import student_analyses as st
 from ledgerlens.sources.schemas import STUDENT_SCHEMA
@@ -26,7 +27,7 @@ def largest(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-@pytest.mark.parametrize("job, estimator", [(md.student_segments, KMeans), (md.high_achiever_classifier, LogisticRegression)])
+@pytest.mark.parametrize("job, estimator", [(md.student_segments, KMeans), (md.high_achiever_classifier, LogisticRegression), (ms.matched_tutoring_effect, LogisticRegression)])
 def test_models_are_fitted_on_small_partitions(students, monkeypatch, job, estimator):
     seen = []
     fit = estimator.fit
