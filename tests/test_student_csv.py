@@ -49,3 +49,8 @@ def test_a_header_alone_gives_no_rows(spark, scratch):
 def test_what_does_not_fit_fails(spark, scratch, lines):
     with pytest.raises(Exception, match="doesn't fit|can't be"):
         read_students_csv(spark, _file(scratch, *lines)).collect()
+
+
+def test_a_record_is_split_once(spark, scratch, capsys):
+    read_students_csv(spark, _file(scratch, HEADER, ",".join(FIELDS))).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all(concat") == 1
